@@ -30,7 +30,7 @@ def product_price_by_category(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _export_lines(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "order_export_rows")
+    return read_table(spark, base, "order_export_rows", spread=True)
 
 
 def _is_header(cells) -> F.Column:

@@ -12,11 +12,11 @@ from streamtally.streaming import links as streams
 
 
 def _post_intake(spark: SparkSession, base: str) -> DataFrame:
-    return ops.post_intake(read_table(spark, base, "link_posts"))
+    return ops.post_intake(read_table(spark, base, "link_posts", spread=True))
 
 
 def _vote_intake(spark: SparkSession, base: str) -> DataFrame:
-    return ops.vote_intake(read_table(spark, base, "link_votes"))
+    return ops.vote_intake(read_table(spark, base, "link_votes", spread=True))
 
 
 def _posts(spark, base):
@@ -113,17 +113,17 @@ def trending_links_sliding(spark: SparkSession, base: str, top: int = 10) -> Dat
 
 def link_index_render(spark: SparkSession, base: str) -> DataFrame:
     """Ranked link rows from the store's list replies, as the front page shows them."""
-    return ops.explode_links(read_table(spark, base, "store_replies"))
+    return ops.explode_links(read_table(spark, base, "store_replies", spread=True))
 
 
 def store_failures(spark: SparkSession, base: str) -> DataFrame:
     """Failed store replies with the first 1024 bytes of their body."""
-    return ops.failed_replies(read_table(spark, base, "store_replies"))
+    return ops.failed_replies(read_table(spark, base, "store_replies", spread=True))
 
 
 def store_error_rate_by_route(spark: SparkSession, base: str) -> DataFrame:
     """Store failure rate per UTC hour, route and backend."""
-    replies = read_table(spark, base, "store_replies")
+    replies = read_table(spark, base, "store_replies", spread=True)
     agg = (replies.groupBy(utc_hour("received_at").alias("hour"), "route", "backend")
            .agg(F.count(F.lit(1)).alias("replies"),
                 F.count_if(~F.col("status").between(200, 299)).alias("failures")))

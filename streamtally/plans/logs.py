@@ -12,7 +12,7 @@ from streamtally.streaming import logs as streams
 
 
 def _parsed(spark: SparkSession, base: str) -> DataFrame:
-    return ops.parse_access_log(read_table(spark, base, "access_log_lines"))
+    return ops.parse_access_log(read_table(spark, base, "access_log_lines", spread=True))
 
 
 def _requests(spark: SparkSession, base: str, need_ts: bool = True) -> DataFrame:
@@ -33,7 +33,7 @@ def app_log_ingest(spark: SparkSession, base: str) -> DataFrame:
 
 def access_log_dedup(spark: SparkSession, base: str) -> DataFrame:
     """One row per distinct (host, line) with its earliest arrival and copy count."""
-    return (read_table(spark, base, "access_log_lines").groupBy("host", "line")
+    return (read_table(spark, base, "access_log_lines", spread=True).groupBy("host", "line")
             .agg(F.min("received_at").alias("received_at"), F.count(F.lit(1)).alias("copies")))
 
 
@@ -98,7 +98,7 @@ def request_count_anomalies(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _app(spark: SparkSession, base: str) -> DataFrame:
-    return ops.parse_app_log(read_table(spark, base, "app_log_lines"))
+    return ops.parse_app_log(read_table(spark, base, "app_log_lines", spread=True))
 
 
 def app_log_min_level(spark: SparkSession, base: str) -> DataFrame:

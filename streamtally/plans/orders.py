@@ -18,6 +18,7 @@ from streamtally.functions.payloads import ISO_MICROS_FORMAT, TYPED_FIELDS, WIRE
 from streamtally.functions.timeparts import seconds_between, utc_date, utc_hour, utc_month
 from streamtally.operators import orders as ops
 from streamtally.operators.sequences import previous_in_order, prior_running_max
+from streamtally.session import work_root
 from streamtally.sources.tables import read_table
 
 # Acquisition sources given a column of their own in the monthly pivot.
@@ -25,7 +26,7 @@ PIVOT_SOURCES = ("Organic", "Search", "Affiliate", "Social", "Newsletter", "Part
 
 
 def _records(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "order_messages")
+    return read_table(spark, base, "order_messages", spread=True)
 
 
 def _customers(spark: SparkSession, base: str) -> DataFrame:
@@ -280,19 +281,21 @@ def late_order_side_output(spark: SparkSession, base: str) -> DataFrame:
 
 def order_json_roundtrip_check(spark: SparkSession, base: str) -> DataFrame:
     """Records whose typed row changes when encoded to JSON and decoded again
-    (expected: none), with the first differing column."""
+    (expected: none), with the first differing column.
+
+    The typed row and its round trip stay in one row, so no join is needed.
+    """
     typed = _typed(spark, base, keep=("partition", "offset"))
-    encoded = typed.withColumn("value", F.encode(
+    kept = [F.col(c).alias(f"a_{c}") for c in TYPED_FIELDS]
+    encoded = typed.select("partition", "offset", *kept, F.encode(
         F.to_json(F.struct(*[F.col(c) for c in WIRE_FIELDS]),
                   {"ignoreNullFields": "false", "timestampFormat": ISO_MICROS_FORMAT, "timeZone": "UTC"}),
-        "UTF-8"))
-    decoded = ops.typed_orders(encoded.select("partition", "offset", "value"), keep=("partition", "offset"))
-    a, b = typed.alias("a"), decoded.alias("b")
-    pair = a.join(b, ["partition", "offset"])
+        "UTF-8").alias("value"))
+    decoded = ops.typed_orders(encoded, keep=("partition", "offset", *[f"a_{c}" for c in TYPED_FIELDS]))
     first_diff = F.lit(None).cast("string")
     for c in reversed(TYPED_FIELDS):
-        first_diff = F.when(~F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")), F.lit(c)).otherwise(first_diff)
-    return (pair.select("partition", "offset", first_diff.alias("column"))
+        first_diff = F.when(~F.col(f"a_{c}").eqNullSafe(F.col(c)), F.lit(c)).otherwise(first_diff)
+    return (decoded.select("partition", "offset", first_diff.alias("column"))
             .where(F.col("column").isNotNull()))
 
 
@@ -312,6 +315,10 @@ def customer_segments_kmeans(spark: SparkSession, base: str) -> DataFrame:
     end = per_key.agg(F.max("last_order")).scalar()
     feats = per_key.select(F.col("key").alias("customer_id"), "frequency", "monetary",
                            (seconds_between(end, "last_order") / 86400.0).alias("recency_days"))
+    # One row per customer, read by every k-means iteration: materialise it once
+    # in the checkpoint folder instead of re-deriving it from the order topic.
+    work_root(spark)
+    feats = feats.checkpoint()
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=["recency_days", "frequency", "monetary"], outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),

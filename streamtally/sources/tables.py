@@ -9,6 +9,17 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``base``; column pruning and filters reach the scan."""
-    return spark.read.parquet(table_path(base, name))
+def read_table(spark: SparkSession, base: str, name: str, spread: bool = False) -> DataFrame:
+    """Read table ``name`` from ``base``; column pruning and filters reach the scan.
+
+    With ``spread``, a scan that yields fewer partitions than the session's
+    parallelism (one large row group, say) is redistributed round-robin so that
+    the per-row parsing that follows uses every core. A wide scan -- the normal
+    case for a big table -- is left as it is, with no shuffle added.
+    """
+    df = spark.read.parquet(table_path(base, name))
+    if spread:
+        target = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < target:
+            df = df.repartition(target)
+    return df
