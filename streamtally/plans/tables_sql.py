@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) for the changelog, catalogue and customer jobs.
 
-NaN tests compare with 'NaN'::DOUBLE (DuckDB treats NaN as equal to itself):
-isnan() is false for some NaN bit patterns stored in Parquet."""
+NaN tests look at the value's text: for some NaN bit patterns stored in Parquet
+DuckDB's isnan() and its equality with 'NaN' are both false."""
 
 CHANGELOG_RUNS_CTE = """
 WITH writes AS (SELECT DISTINCT processed_at, batch_id FROM totals_changelog),
@@ -30,8 +30,9 @@ CHANGELOG_REGRESSIONS_SQL = CHANGELOG_RUNS_CTE + """
 SELECT run, source, state, batch_id, previous, total_sum_amount AS current FROM (
   SELECT *, lag(total_sum_amount) OVER (PARTITION BY run, source, state ORDER BY batch_id) AS previous FROM kept)
 WHERE previous IS NOT NULL AND total_sum_amount IS NOT NULL
-  AND ((total_sum_amount = 'NaN'::DOUBLE AND previous <> 'NaN'::DOUBLE)
-       OR (total_sum_amount <> 'NaN'::DOUBLE AND previous <> 'NaN'::DOUBLE AND total_sum_amount < previous))
+  AND ((lower(CAST(total_sum_amount AS VARCHAR)) LIKE '%nan' AND lower(CAST(previous AS VARCHAR)) NOT LIKE '%nan')
+       OR (lower(CAST(total_sum_amount AS VARCHAR)) NOT LIKE '%nan'
+           AND lower(CAST(previous AS VARCHAR)) NOT LIKE '%nan' AND total_sum_amount < previous))
 """
 
 CUSTOMER_DUPLICATE_IDS_SQL = """
