@@ -19,7 +19,11 @@ def read_table(spark: SparkSession, base: str, name: str, spread: bool = False)
     """
     df = spark.read.parquet(table_path(base, name))
     if spread:
-        target = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < target:
+        try:
+            target = spark.sparkContext.defaultParallelism
+            narrow = df.rdd.getNumPartitions() < target
+        except Exception:  # sessions without RDD access (Spark Connect) keep the scan as it is
+            narrow = False
+        if narrow:
             df = df.repartition(target)
     return df
