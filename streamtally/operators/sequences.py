@@ -43,8 +43,10 @@ def previous_in_order(df: DataFrame, keys: Sequence[str], ts: str, tiebreak: Seq
     scanned = (bucketed
                .withColumn("_rn", F.row_number().over(in_bucket))
                .withColumn("_prev", F.lag(value).over(in_bucket)))
-    per_bucket = (bucketed.groupBy(*keys, "_bucket")
-                  .agg(F.max_by(value, F.struct(*order)).alias("_last"), F.count(F.lit(1)).alias("_n")))
+    # Summarised from the scan itself, which is already partitioned by (keys,
+    # bucket): no second shuffle of the input, and the last row is the highest _rn.
+    per_bucket = (scanned.groupBy(*keys, "_bucket")
+                  .agg(F.max_by(value, "_rn").alias("_last"), F.max("_rn").alias("_n")))
     across = Window.partitionBy(*keys).orderBy("_bucket")
     before = across.rowsBetween(Window.unboundedPreceding, -1)
     per_bucket = per_bucket.select(*keys, "_bucket",
@@ -67,7 +69,7 @@ def running_sum_in_order(df: DataFrame, keys: Sequence[str], ts: str, tiebreak:
     upto = (Window.partitionBy(*keys, "_bucket").orderBy(*order)
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     scanned = bucketed.withColumn("_in", F.sum(value).over(upto))
-    per_bucket = bucketed.groupBy(*keys, "_bucket").agg(F.sum(value).alias("_s"))
+    per_bucket = scanned.groupBy(*keys, "_bucket").agg(F.sum(value).alias("_s"))
     before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_bucket.select(*keys, "_bucket", F.coalesce(F.sum("_s").over(before), F.lit(0)).alias("_carry"))
     joined = _join_on_keys(scanned, carry, [*keys, "_bucket"])

@@ -17,7 +17,7 @@ from streamtally.functions.casts import finite_or_null
 from streamtally.functions.payloads import ISO_MICROS_FORMAT, TYPED_FIELDS, WIRE_FIELDS
 from streamtally.functions.timeparts import seconds_between, utc_date, utc_hour, utc_month
 from streamtally.operators import orders as ops
-from streamtally.operators.sequences import previous_in_order, prior_running_max
+from streamtally.operators.sequences import previous_in_order, prior_running_max, running_sum_in_order
 from streamtally.session import work_root
 from streamtally.sources.tables import read_table
 
@@ -195,14 +195,26 @@ def customer_order_gaps(spark: SparkSession, base: str) -> DataFrame:
                           gap.alias("gap_seconds"))
 
 
-def customer_order_sessions(spark: SparkSession, base: str) -> DataFrame:
-    """Buying sessions per customer: orders at most 30 minutes apart belong together."""
-    orders = _keyed_orders(spark, base)
-    sessions = (orders.groupBy("key", F.session_window("created_at", "30 minutes").alias("s"))
-                .agg(F.max("created_at").alias("_last"), F.count(F.lit(1)).alias("orders"),
-                     F.sum(finite_or_null(F.col("total"))).alias("revenue")))
-    return sessions.select(F.col("key").alias("customer_id"), F.col("s.start").alias("session_start"),
-                           (F.col("_last") + F.expr("INTERVAL 30 MINUTES")).alias("session_end"),
+def customer_order_sessions(spark: SparkSession, base: str, gap_minutes: int = 30) -> DataFrame:
+    """Buying sessions per customer: orders at most ``gap_minutes`` apart belong together.
+
+    A session starts at a customer's first order and wherever the gap to the
+    previous order exceeds the limit; sessions are numbered by a running sum of
+    those starts. Both steps are bucketed scans, so a customer with a large
+    share of all orders is spread over many tasks, and the final per-session
+    aggregate is combined map-side.
+    """
+    tiebreak = ["order_id", "partition", "offset"]
+    scanned = previous_in_order(_keyed_orders(spark, base), ["key"], "created_at", tiebreak)
+    gap = F.unix_micros("created_at") - F.unix_micros("prev_ts")
+    starts = scanned.withColumn("_start", (F.col("prev_ts").isNull() | (gap > gap_minutes * 60_000_000)).cast("int"))
+    numbered = running_sum_in_order(starts, ["key"], "created_at", tiebreak, value="_start", bucket_seconds=3600,
+                                    out="_session")
+    sessions = (numbered.groupBy("key", "_session")
+                .agg(F.min("created_at").alias("session_start"), F.max("created_at").alias("_last"),
+                     F.count(F.lit(1)).alias("orders"), F.sum(finite_or_null(F.col("total"))).alias("revenue")))
+    return sessions.select(F.col("key").alias("customer_id"), "session_start",
+                           (F.col("_last") + F.make_interval(mins=F.lit(gap_minutes))).alias("session_end"),
                            "orders", "revenue")
 
 
