@@ -13,13 +13,17 @@ from pyspark.sql import functions as F
 
 
 def read_kafka(spark: SparkSession, servers: str, topic: str, starting: str = "earliest",
-               max_offsets_per_trigger: int | None = None) -> DataFrame:
+               max_offsets_per_trigger: int | None = None, min_partitions: int | None = None) -> DataFrame:
     """The topic as a stream of Kafka records (key, value, topic, partition, offset,
-    timestamp, timestampType). ``max_offsets_per_trigger`` bounds a micro-batch."""
+    timestamp, timestampType). ``max_offsets_per_trigger`` bounds a micro-batch;
+    ``min_partitions`` splits large topic partitions into more tasks (without a
+    shuffle) so payload parsing uses the whole cluster."""
     reader = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
               .option("subscribe", topic).option("startingOffsets", starting))
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    if min_partitions:
+        reader = reader.option("minPartitions", str(min_partitions))
     return reader.load()
 
 

@@ -6,7 +6,8 @@ from streamtally.operators.changelog import current_totals, drop_replays, regres
 
 
 def _history(spark):
-    t = lambda m: dt.datetime(2026, 1, 1, 10, m)
+    def t(minute):
+        return dt.datetime(2026, 1, 1, 10, minute)
     nan = float("nan")
     rows = [
         ("a", "x", 1.0, t(0), 0), ("b", "x", 5.0, t(0), 0),
