@@ -49,8 +49,3 @@ def seconds_between(later: Column | str, earlier: Column | str) -> Column:
     """``later - earlier`` in seconds as a double, with microsecond precision."""
     return (F.unix_micros(_col(later)) - F.unix_micros(_col(earlier))) / F.lit(float(MICROS_PER_SECOND))
 
-
-def as_utc_timestamp(c: Column | str) -> Column:
-    """A timestamp_ntz that holds UTC wall time as an instant (timestamp_ltz)."""
-    c = _col(c)
-    return F.to_utc_timestamp(c.cast("timestamp"), F.current_timezone())

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamtally.functions.logs import access_fields, level_rank, logfmt_map
+from streamtally.functions.logs import LEVELS, access_fields, level_rank, logfmt_map
 from streamtally.functions.timeparts import floor_to_seconds, seconds_between, utc_date
 
 HISTOGRAM_BOUNDS_MS = (5, 10, 25, 50, 100, 250, 500, 1000, 2500, 5000, 10000)
@@ -34,7 +34,6 @@ def parse_app_log(lines: DataFrame) -> DataFrame:
 
 def filter_level(records: DataFrame, min_level: str = "warn") -> DataFrame:
     """Records at or above ``min_level``; records with no known level are kept."""
-    from streamtally.functions.logs import LEVELS
     threshold = LEVELS.index(min_level) + 1
     rank = level_rank(F.col("level"))
     return records.where((rank >= threshold) | (rank == 0))

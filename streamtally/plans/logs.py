@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamtally.functions.timeparts import seconds_between, utc_hour
+from streamtally.functions.timeparts import seconds_between, utc_hour, utc_hour_of_day
 from streamtally.operators import logs as ops
 from streamtally.sources.tables import read_table
 from streamtally.streaming import logs as streams
@@ -117,7 +117,6 @@ def latency_anomaly_model(spark: SparkSession, base: str) -> DataFrame:
     """Per method and UTC hour of day, learn the log-duration mean and spread, then
     score every request: z is its distance in standard deviations, anomalous
     when z is above 3."""
-    from streamtally.functions.timeparts import utc_hour_of_day
     reqs = (_requests(spark, base).where(F.col("duration_ms").isNotNull())
             .withColumn("hour_of_day", utc_hour_of_day("ts"))
             .withColumn("_log", F.log1p(F.col("duration_ms").cast("double"))))
