@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamtally.operators.components import min_label_components
+from streamtally.operators.components import group_components
 from streamtally.sources.tables import read_table
 
 
@@ -26,5 +26,5 @@ def customer_identity_components(spark: SparkSession, base: str) -> DataFrame:
     nodes = customers.select(F.col("customer_id").alias("node"))
     memberships = (customers.select(F.col("customer_id").alias("node"), email.alias("group"))
                    .where(F.col("group").isNotNull() & (F.col("group") != "")))
-    comps = min_label_components(nodes, memberships)
+    comps = group_components(nodes, memberships)
     return comps.select(F.col("node").alias("customer_id"), "component_id", "size")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for. They only help; no job depends on them.
 RECOMMENDED_CONF = {
@@ -54,3 +54,13 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder below the work root for one run of a job."""
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet below the shared work root and read back.
+
+    This cuts the lineage: when an executor is lost, only the tasks that read the
+    table run again, not the ones that made it.
+    """
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -7,7 +7,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from streamtally.operators.components import min_label_components
+from streamtally.operators.components import group_components
 from streamtally.operators.sequences import previous_in_order, prior_running_max, running_sum_in_order
 
 
@@ -72,6 +72,6 @@ def test_components_match_union_find(spark):
     sizes = {}
     for c in comp.values():
         sizes[c] = sizes.get(c, 0) + 1
-    got = min_label_components(spark.createDataFrame([(n,) for n in nodes], "node long"),
+    got = group_components(spark.createDataFrame([(n,) for n in nodes], "node long"),
                                spark.createDataFrame(members, "node long, group string"))
     assert {r.node: (r.component_id, r.size) for r in got.collect()} == {n: (comp[n], sizes[comp[n]]) for n in nodes}
