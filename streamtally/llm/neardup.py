@@ -7,10 +7,14 @@ texts have full signatures too. Runs of bins form bands, and documents that
 agree in a band share a bucket.
 
 Buckets yield stars rather than all pairs: every member is compared with the
-bucket's centre only, on full shingle sets. Buckets whose members are then still
-in several components are compared with further centres, fourfold more each
-round, until one component is left or every member has been a centre. No pair of
-different components that shares a bucket stays unchecked.
+bucket's centre only, on full shingle sets. That joins tight groups of any size at
+the cost of one comparison per member.
+
+Links that no centre is part of are found exactly in a second step, among the buckets
+whose members are still in several components. Documents with too many shingles of
+their own to be linked with anything leave first. The others form families that share
+buckets, and a family is compared block by block, with one matrix product for two
+blocks; only the links that join components come out of it.
 """
 
 from __future__ import annotations
@@ -18,19 +22,21 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import Window as W
 
 from streamtally.llm.textarrays import WHITE_SPACE, Texts, find_words, hash_words, mixed, text_slices
-from streamtally.operators.components import star_components
+from streamtally.operators.components import group_components, star_components
 from streamtally.session import saved
 from streamtally.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 BANDS = 32
+BLOCK_DOCUMENTS = 400  # of a family of similar documents, compared with one other block at a time
+COLUMNS = 4096
 BAND_BINS = 3  # a pair at similarity 0.75 misses all 32 bands with a chance of about 2e-8
 
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -133,6 +139,63 @@ def _confirm(width: int, percent: int):
     return run
 
 
+def _shingles(width: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts in text_slices(batch.column(1)):
+                values, starts = shingle_sets(texts, width)
+                owner = np.repeat(np.arange(texts.first, texts.first + len(starts) - 1), np.diff(starts))
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(owner)), pa.array(values.view(np.int64))], names=["node", "shingle"])
+    return run
+
+
+def _packed_sets(width: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts in text_slices(batch.column(1)):
+                values, starts = shingle_sets(texts, width)
+                packed = pa.array([values[i:j].tobytes() for i, j in zip(starts[:-1], starts[1:])], pa.binary())
+                rest = [c.slice(texts.first, len(packed)) for c in (batch.column(0), *batch.columns[2:])]
+                yield pa.RecordBatch.from_arrays([*rest, packed], names=["node", "component", "family", "blocks", "block", "shingles"])
+    return run
+
+
+def _join_components(percent: int):
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        """Links between different components among the rows, as many as it takes to join them."""
+        found: list[tuple[int, int]] = []
+        if rows["component"].nunique() > 1:
+            nodes, component = rows["node"].to_numpy(), rows["component"].to_numpy()
+            sizes = rows["shingles"].map(len).to_numpy() // 8
+            _, column, times = np.unique(np.frombuffer(b"".join(rows["shingles"]), np.uint64), return_inverse=True, return_counts=True)
+            owner = np.repeat(np.arange(len(rows)), sizes)
+            some = times[column] > 1
+            owner, column = owner[some], np.unique(column[some], return_inverse=True)[1]
+            order = np.argsort(column, kind="stable")
+            owner, column = owner[order], column[order]
+            shared = np.zeros((len(rows), len(rows)), np.float32)
+            for first in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+                a, b = np.searchsorted(column, (first, first + COLUMNS))
+                has = np.zeros((len(rows), COLUMNS), np.float32)
+                has[owner[a:b], column[a:b] - first] = 1
+                shared += has @ has.T
+            linked = (100 * shared >= percent * (sizes[:, None] + sizes[None, :] - shared)) & (component[:, None] != component[None, :])
+            for i, j in zip(*np.nonzero(np.triu(linked))):
+                if component[i] != component[j]:
+                    found.append((nodes[i], nodes[j]))
+                    component = np.where(component == component[j], component[i], component)
+        return pd.DataFrame(found, columns=["a", "b"], dtype=np.int64)
+    return run
+
+
+def _open_buckets(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """The members of buckets that hold several components, with their component."""
+    placed = (members.join(labels, F.col("node") == F.col("id"), "left")
+              .select("bucket", "node", "n_shingles", F.coalesce("component_id", "node").alias("component")))
+    several = placed.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo <> hi")
+    return placed.join(several.select("bucket"), "bucket")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = SHINGLE_WORDS,
                     percent: int = SIMILARITY_PERCENT, bands: int = BANDS, band_bins: int = BAND_BINS) -> DataFrame:
     """``(id, n_shingles, component_id, kept)``, one row for each row of ``docs``.
@@ -167,25 +230,29 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                      .mapInArrow(_confirm(width, percent), "a long, b long, linked boolean"), "links")
 
     checked = confirmed(pairs)
-    used = 1  # centres that each bucket has had
-    while True:
-        labels = star_components(checked.where("linked").select("a", "b"), "a", "b")
-        split = (shared.where(F.col("size") > used + 1).join(labels, F.col("node") == F.col("id"), "left")
-                 .select("bucket", "node", "n_shingles", F.coalesce("component_id", "node").alias("component")))
-        open_buckets = (split.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
-                        .where("lo <> hi").select("bucket"))
-        ranked = saved(split.join(open_buckets, "bucket")
-                       .withColumn("place", F.row_number().over(W.partitionBy("bucket").orderBy("node"))), "open")
-        if ranked.isEmpty():
-            break
-        more = ranked.where((F.col("place") > used) & (F.col("place") <= 4 * used + 1))
-        c, m = more.alias("c"), ranked.alias("m")
-        pairs = (c.join(m, F.expr("c.bucket = m.bucket and c.place < m.place and c.component <> m.component"))
-                 .where(similar_size.format("c.n_shingles", "m.n_shingles"))
-                 .select(F.col("c.node").alias("a"), F.col("m.node").alias("b")).distinct()
-                 .join(checked, ["a", "b"], "left_anti"))
-        checked = saved(checked.unionByName(confirmed(saved(pairs, "pairs"))), "links")
-        used = 4 * used + 1
+    labels = star_components(checked.where("linked").select("a", "b"), "a", "b")
+    # Buckets of several components are compared further, without the documents that can have no more links.
+    rest = saved(_open_buckets(shared.where("size > 2").select("bucket", "node", "n_shingles"), labels), "open")
+    if not rest.isEmpty():
+        own = texts.join(rest.select(F.col("node").alias("id")).distinct(), "id", "left_semi")
+        lone = (own.select("id", "text").mapInArrow(_shingles(width), "node long, shingle long").groupBy("shingle")
+                .agg(F.count("*").alias("n"), F.min("node").alias("node")).where("n = 1").groupBy("node").agg(F.count("*").alias("lone")))
+        rest = saved(rest.join(lone, "node", "left").where(f"100 * (n_shingles - coalesce(lone, 0)) >= {percent} * n_shingles")
+                     .select("bucket", "node", "n_shingles"), "open")
+    rest = saved(_open_buckets(rest, labels), "open")
+    if not rest.isEmpty():
+        families = group_components(rest.select("node"), rest.select("node", F.col("bucket").alias("group")))
+        members = (rest.select("node", "component").distinct().join(families, "node")
+                   .withColumn("blocks", F.ceil(F.col("size") / BLOCK_DOCUMENTS).cast("int"))
+                   .select("node", "component", F.col("component_id").alias("family"), "blocks", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("block")))
+        sets = saved(texts.join(members, F.col("id") == F.col("node")).select("node", "text", "component", "family", "blocks", "block")
+                     .mapInArrow(_packed_sets(width), "node long, component long, family long, blocks int, block int, shingles binary"), "sets")
+        # Each pair of blocks meets in one group: a block goes to as many groups as its family has blocks.
+        other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+        met = (sets.select("*", other.alias("other")).withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+               .groupBy("family", "low", "high").applyInPandas(_join_components(percent), "a long, b long"))
+        links = saved(checked.where("linked").select("a", "b").unionByName(met), "links")
+        labels = star_components(links, "a", "b")
     by_set = (nodes.join(labels, F.col("node") == F.col("id"), "left")
               .select("set_a", "set_b", "n_shingles", F.coalesce("component_id", "node").alias("of_set")))
     placed = sketches.join(by_set, ["set_a", "set_b", "n_shingles"], "left")
