@@ -243,7 +243,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     index = BlockMaxIndex.of(list(zip(rows["places"], rows["weights"])), len(vocabulary.terms))
     weights = np.array([totals.get(c, 0) / max(counts[c], 1) for c in (0, 1)], dtype=float)
     silent = (counts - np.bincount(labels_found, minlength=2)) * weights
-    unknown = float((silent[1] + 0.5) / (silent.sum() + 1))
+    share = (totals.get(1, 0) + 0.5) / (sum(totals.values()) + 1)
+    unknown = float((silent[1] + share) / (silent.sum() + 1))
     return ToxicityModel(vocabulary, index, rows["id"].to_numpy(np.int64), labels_found, weights / max(weights.max(), 1e-9), unknown)
 
 
