@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 # ISO-8601 date-time: date, 'T' or one space, hh:mm:ss, optional fraction,
 # optional 'Z' or +hh:mm / -hh:mm offset.
-ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
+ISO_DATETIME = r"\A\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?\z"
 # Optional sign, digits, optional '.' and digits; group 1 is the integer part.
-INTEGER_PART = r"^([+-]?\d+)(\.\d*)?$"
+INTEGER_PART = r"\A([+-]?\d+)(\.\d*)?\z"
 # Decimal number text as written in JSON or CSV, exponent allowed.
-DECIMAL_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+DECIMAL_TEXT = r"\A[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -27,7 +27,7 @@ def _col(c: Column | str) -> Column:
 def lenient_timestamp(c: Column | str) -> Column:
     """ISO-8601 text to a UTC timestamp; text without an offset is read as UTC."""
     c = _col(c)
-    with_zone = F.when(c.rlike(r"(Z|[+-]\d{2}:\d{2})$"), c).otherwise(F.concat(c, F.lit("Z")))
+    with_zone = F.when(c.rlike(r"(Z|[+-]\d{2}:\d{2})\z"), c).otherwise(F.concat(c, F.lit("Z")))
     return F.when(c.rlike(ISO_DATETIME), with_zone.try_cast("timestamp"))
 
 
@@ -38,7 +38,7 @@ def integer_part(c: Column | str, type_name: str = "bigint", trim: bool = True)
     """
     c = _col(c)
     if trim:
-        c = F.trim(c)
+        c = F.btrim(c, F.lit(" \t\n\x0b\f\r"))
     return F.when(c.rlike(INTEGER_PART),
                   F.regexp_extract(c, INTEGER_PART, 1).try_cast(type_name))
 

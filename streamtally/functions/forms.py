@@ -19,7 +19,7 @@ def form_fields(form: Column) -> Column:
     def field(p: Column) -> Column:
         eq = F.instr(p, "=")
         name = F.when(eq > 0, F.substring(p, 1, eq - 1)).otherwise(p)
-        value = F.when(eq > 0, F.substring(p, eq + 1, 1 << 30)).otherwise(F.lit(""))
+        value = F.when(eq > 0, F.substr(p, eq + 1)).otherwise(F.lit(""))
         return F.struct(F.try_url_decode(name).alias("name"), F.try_url_decode(value).alias("value"))
     return F.transform(F.split(form, "&"), field)
 
@@ -43,7 +43,7 @@ def normalize_url(url: Column) -> Column:
     """Force the scheme to http unless it is https (in any case); a URL without a
     scheme gets 'http:' and, unless it starts with '//', '//'."""
     scheme = F.regexp_extract(url, SCHEME, 0)
-    rest = F.substring(url, F.length(scheme) + 1, 1 << 30)
+    rest = F.substr(url, F.length(scheme) + 1)
     forced = F.when(F.lower(scheme) == "https:", F.lit("https:")).otherwise(F.lit("http:"))
     no_scheme = F.concat(F.lit("http:"), F.when(url.startswith("//"), F.lit("")).otherwise(F.lit("//")), url)
     return F.when(F.length(scheme) > 0, F.concat(forced, rest)).otherwise(no_scheme)

@@ -6,19 +6,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Access line: TS level=L method=M url=U status=SSS duration=Dms, single spaces.
-ACCESS_LINE = r"^\S+ level=\S+ method=\S+ url=\S+ status=\d{3} duration=\d+ms$"
+ACCESS_LINE = r"\A\S+ level=\S+ method=\S+ url=\S+ status=\d{3} duration=\d+ms\z"
 # ISO-8601 date-time that carries its offset, fraction optional.
-ISO_WITH_OFFSET = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$"
+ISO_WITH_OFFSET = r"\A\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})\z"
 # logfmt pair: key of non-space, non-'=' characters, '=', then a double-quoted
 # value with backslash escapes or a run of non-space characters (maybe empty).
-LOGFMT_PAIR = r'([^\s=]+)=("(?:[^"\\]|\\.)*"|\S*)'
-QUOTED_VALUE = r'^"(?:[^"\\]|\\.)*"$'
+# Possessive repeats keep a match from recursing once per character.
+LOGFMT_PAIR = r'([^\s=]++)=("[^"\\]*+(?:\\.[^"\\]*+)*+"|\S*+)'
+QUOTED_VALUE = r'\A"[^"\\]*+(?:\\.[^"\\]*+)*+"\z'
 # Level names from least to most severe.
 LEVELS = ("debug", "info", "warn", "error")
 
 
 def strip_trailing_cr(line: Column) -> Column:
-    return F.regexp_replace(line, r"\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def access_fields(line: Column) -> list[Column]:
@@ -32,7 +33,7 @@ def access_fields(line: Column) -> list[Column]:
     parts = F.split(clean, " ")
 
     def part(i: int, prefix: str) -> Column:
-        return F.when(ok, F.substring(parts[i], len(prefix) + 1, 1 << 30))
+        return F.when(ok, F.substr(parts[i], F.lit(len(prefix) + 1)))
 
     ts_text = F.when(ok, parts[0])
     duration = part(5, "duration=")
@@ -42,7 +43,7 @@ def access_fields(line: Column) -> list[Column]:
         part(2, "method=").alias("method"),
         part(3, "url=").alias("url"),
         part(4, "status=").try_cast("int").alias("status"),
-        F.regexp_replace(duration, "ms$", "").try_cast("bigint").alias("duration_ms"),
+        F.regexp_replace(duration, r"ms\z", "").try_cast("bigint").alias("duration_ms"),
         ok.alias("ok"),
     ]
 
@@ -58,7 +59,7 @@ def logfmt_map(line: Column) -> Column:
 
     def entry(m: Column) -> Column:
         key = F.regexp_extract(m, r"^([^\s=]+)=", 1)
-        raw = F.substring(m, F.length(key) + 2, 1 << 30)
+        raw = F.substr(m, F.length(key) + 2)
         inner = F.substring(raw, 2, F.length(raw) - 2)
         value = F.when(raw.rlike(QUOTED_VALUE), F.regexp_replace(inner, r"(?s)\\(.)", "$1")).otherwise(raw)
         return F.struct(key.alias("key"), value.alias("value"))

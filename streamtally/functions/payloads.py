@@ -38,13 +38,25 @@ def payload_text(value: Column) -> Column:
     return value.cast("string")
 
 
+# From the last match on, whole strings and other text up to the colon before a wanted value.
+_UP_TO_VALUE = r'\G((?:[^":]++|"[^"\\]*+(?:\\.[^"\\]*+)*+"|:(?!\s*+%s))*+:\s*+)'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+(?=[\s,}])"
+
+
+def plain_values(text: Column) -> Column:
+    """JSON text whose numbers are quoted, so that they keep their digits as written
+    (``12345678.0`` would else come back as ``1.2345678E7``), and whose bare NaN tokens are null."""
+    quoted = F.regexp_replace(text, _UP_TO_VALUE % _NUMBER + f"({_NUMBER})", '$1"$2"')
+    missing = F.regexp_replace(quoted, _UP_TO_VALUE % "NaN" + "NaN", "$1null")
+    return F.when(text.contains("NaN"), missing).otherwise(quoted)
+
+
 def parse_order(text: Column) -> Column:
-    """JSON text to a struct of the nine wire fields as text, plus the raw text of
-    unparsable input under ``_corrupt_record``. Numbers become their text, missing
-    keys null, extra keys are ignored, a bare NaN token reads as the text '"NaN"';
-    this never raises."""
-    return F.from_json(text, _PARSE_SCHEMA,
-                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD})
+    """JSON text from ``plain_values`` to a struct of the nine wire fields as text, plus the raw
+    text of unparsable input under ``_corrupt_record``. Missing keys become null, extra keys are
+    ignored; this never raises."""
+    return F.from_json(text, _PARSE_SCHEMA, {"mode": "PERMISSIVE", "allowSingleQuotes": "false",
+                                             "columnNameOfCorruptRecord": CORRUPT_FIELD})
 
 
 def parse_order_columns(text: Column) -> Column:
@@ -57,11 +69,10 @@ def parse_order_columns(text: Column) -> Column:
     return F.inline(F.array(parse_order(text)))
 
 
-def is_json_object(text: Column, corrupt: Column) -> Column:
-    """True when the text is valid UTF-8 holding one JSON object (given the
-    corrupt-record column produced by parsing it)."""
-    return (text.isNotNull() & F.is_valid_utf8(text) & corrupt.isNull()
-            & F.ltrim(text).startswith("{"))
+def is_json_object(text: Column) -> Column:
+    """True when the text is valid UTF-8 holding one JSON object and nothing else."""
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.coalesce(F.is_valid_utf8(text) & text.rlike(r"\A[ \t\r\n]*\{") & alone, F.lit(False))
 
 
 def encode_record(cols: list[Column | str], timestamp_format: str = ISO_MICROS_FORMAT) -> Column:

@@ -34,9 +34,11 @@ def with_runs(changelog: DataFrame) -> DataFrame:
 
 
 def drop_replays(changelog_with_runs: DataFrame) -> DataFrame:
-    """Keep, for each (run, batch_id), only the copy with the earliest processed_at."""
+    """Keep, for each (run, batch_id), only the copy with the earliest processed_at, and one row per key of it."""
     first = (changelog_with_runs.groupBy("run", "batch_id").agg(F.min("processed_at").alias("processed_at")))
-    return changelog_with_runs.join(first, ["run", "batch_id", "processed_at"], "left_semi")
+    return (changelog_with_runs.join(first, ["run", "batch_id", "processed_at"], "left_semi")
+            .groupBy("run", "batch_id", "processed_at", *KEY).agg(F.max("total_sum_amount").alias("total_sum_amount"))
+            .select(changelog_with_runs.columns))
 
 
 def current_totals(changelog: DataFrame) -> DataFrame:
@@ -55,7 +57,7 @@ def regressions(changelog: DataFrame) -> DataFrame:
     scanned = previous_in_order(clean, ["run", *KEY], "processed_at", ["batch_id"], value="total_sum_amount",
                                 bucket_seconds=86400, prev_name="previous")
     cur, prev = F.col("total_sum_amount"), F.col("previous")
-    went_nan = F.isnan(cur) & prev.isNotNull() & ~F.isnan(prev)
+    went_nan = F.isnan(cur) & (F.col("seq") > 1) & ~F.coalesce(F.isnan(prev), F.lit(False))
     went_down = ~F.isnan(cur) & ~F.isnan(prev) & (cur < prev)
     return (scanned.where(F.coalesce(went_nan | went_down, F.lit(False)))
             .select("run", *KEY, "batch_id", "previous", cur.alias("current")))

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from streamtally.functions.forms import (BAD_ESCAPE, CONTROL, clean_text, form_fields, form_value, has_field,
                                          link_id, normalize_url, points_label)
 
-SIGNED_INTEGER = r"^[+-]?[0-9]+$"
+SIGNED_INTEGER = r"\A[+-]?[0-9]+\z"
 
 LINK_ELEMENT = T.StructType([
     T.StructField("ID", T.LongType()), T.StructField("Points", T.LongType()),
@@ -104,9 +104,11 @@ def leaderboard(points: DataFrame) -> DataFrame:
 def explode_links(replies: DataFrame) -> DataFrame:
     """Link rows from successful '/' replies: position as rank, missing fields as 0 or ''."""
     ok = replies.where((F.col("route") == "/") & F.col("status").between(200, 299))
-    doc = ok.select("reply_id", F.from_json("body", LINK_DOCUMENT).alias("doc"))
-    elements = doc.select("reply_id", F.posexplode(F.col("doc.Links")).alias("pos", "element"))
-    objects = elements.where(F.ltrim("element").startswith("{"))
+    alone = F.json_array_length(F.concat(F.lit("["), F.col("body"), F.lit("]"))) == 1
+    kinds = F.expr("transform(try_variant_get(try_parse_json(body), '$.Links', 'array<variant>'), x -> schema_of_variant(x))")
+    doc = ok.where(alone).select("reply_id", F.from_json("body", LINK_DOCUMENT)["Links"].alias("element"), kinds.alias("kind"))
+    elements = doc.select("reply_id", F.posexplode(F.arrays_zip("element", "kind")).alias("pos", "e")).select("reply_id", "pos", "e.*")
+    objects = elements.where(F.col("kind").startswith("OBJECT"))
     parsed = objects.select("reply_id", (F.col("pos") + 1).cast("bigint").alias("rank"),
                             F.from_json("element", LINK_ELEMENT).alias("e"))
     points = F.coalesce(F.col("e.Points"), F.lit(0)).cast("bigint")

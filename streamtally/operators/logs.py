@@ -55,8 +55,8 @@ def traffic_measures() -> list:
     n = F.count(F.lit(1))
     return [
         n.alias("requests"),
-        (F.count_if(_is_failure()) / n).alias("failure_rate"),
-        (F.count_if(F.col("method") == "GET") / n).alias("get_share"),
+        F.try_divide(F.count_if(_is_failure()), n).alias("failure_rate"),
+        F.try_divide(F.count_if(F.col("method") == "GET"), n).alias("get_share"),
         F.avg(F.when(F.col("method") == "GET", F.col("duration_ms"))).alias("get_mean_ms"),
         F.avg(F.when(F.col("method") == "POST", F.col("duration_ms"))).alias("post_mean_ms"),
     ]
@@ -74,7 +74,7 @@ def traffic_profile(reqs: DataFrame, by: Sequence = ()) -> DataFrame:
 def request_metrics(reqs: DataFrame, seconds: int, by: Sequence[str] = ("method", "status")) -> DataFrame:
     """Request count and summed duration per epoch-aligned interval and labels."""
     return (reqs.groupBy(floor_to_seconds("ts", seconds).alias("window_start"), *by)
-            .agg(F.count(F.lit(1)).alias("requests"), F.sum("duration_ms").alias("duration_ms")))
+            .agg(F.count(F.lit(1)).alias("requests"), F.try_sum("duration_ms").alias("duration_ms")))
 
 
 def duration_histogram(reqs: DataFrame, bounds: Sequence[int] = HISTOGRAM_BOUNDS_MS) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from streamtally.functions.casts import finite_or_null, integer_part, lenient_double, lenient_int, lenient_timestamp
 from streamtally.functions.payloads import (CORRUPT_FIELD, TYPED_FIELDS, WIRE_FIELDS, is_json_object,
-                                            parse_order_columns, payload_text)
+                                            parse_order_columns, payload_text, plain_values)
 
 RECORD_COLUMNS = ("partition", "offset", "timestamp")
 
@@ -41,9 +41,9 @@ def decode_payload(records: DataFrame, keep: Sequence[str] = RECORD_COLUMNS,
     """Message value as text, parsed once, with a flag for a usable JSON object."""
     text = payload_text(F.col(value))
     return (records
-            .select(*keep, text.alias("_text"))
-            .select(*keep, "_text", parse_order_columns(F.col("_text")))
-            .withColumn("_is_object", is_json_object(F.col("_text"), F.col(CORRUPT_FIELD))))
+            .select(*keep, text.alias("_text"), plain_values(text).alias("_plain"))
+            .select(*keep, "_text", is_json_object(F.col("_plain")).alias("_whole"), parse_order_columns(F.col("_plain")))
+            .withColumn("_is_object", F.col("_whole") & F.col(CORRUPT_FIELD).isNull()))
 
 
 def typed_orders(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -99,6 +99,23 @@ def join_customers(per_key: DataFrame, customers: DataFrame, columns: Sequence[s
     return per_key.join(dim, "key", "inner")
 
 
+def salted_join(rows: DataFrame, dim: DataFrame, keys: Sequence[str], salts: int = 16) -> DataFrame:
+    """Inner join of many ``rows`` to a much smaller ``dim`` on ``keys``, a hot key dealt to ``salts`` tasks.
+
+    Every row gets one salt from its values, and ``dim`` is repeated for each salt. Rows that are equal
+    in all columns stay together. Works on streams, where skewed joins aren't split at run time.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(salts)).cast("int"))
+    repeated = dim.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return salted.join(repeated, [*keys, "_salt"]).drop("_salt")
+
+
+def join_orders(orders: DataFrame, customers: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Inner join of single orders, by ``key``, to every customer row with that id."""
+    dim = customers.select(F.col("customer_id").alias("key"), *columns).where(F.col("key").isNotNull())
+    return salted_join(orders, dim, ["key"])
+
+
 def revenue_by(orders: DataFrame, customers: DataFrame, by: Sequence[str] = ("source", "state"),
                order_groups: Sequence[Column] = ()) -> DataFrame:
     """Revenue and joined-row count per customer attribute (and order-side groups).

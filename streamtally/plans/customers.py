@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamtally.functions.forms import clean_text
 from streamtally.operators.components import group_components
 from streamtally.sources.tables import read_table
 
@@ -22,7 +23,7 @@ def customer_duplicate_ids(spark: SparkSession, base: str) -> DataFrame:
 def customer_identity_components(spark: SparkSession, base: str) -> DataFrame:
     """Customer ids connected through shared (trimmed, lower-cased) email addresses."""
     customers = read_table(spark, base, "customer_dim")
-    email = F.lower(F.trim("email"))
+    email = F.lower(clean_text(F.col("email")))
     nodes = customers.select(F.col("customer_id").alias("node"))
     memberships = (customers.select(F.col("customer_id").alias("node"), email.alias("group"))
                    .where(F.col("group").isNotNull() & (F.col("group") != "")))

@@ -13,6 +13,7 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from streamtally.functions.forms import clean_text
 from streamtally.functions.casts import finite_or_null
 from streamtally.functions.payloads import ISO_MICROS_FORMAT, TYPED_FIELDS, WIRE_FIELDS
 from streamtally.functions.timeparts import seconds_between, utc_date, utc_hour, utc_month
@@ -26,7 +27,7 @@ PIVOT_SOURCES = ("Organic", "Search", "Affiliate", "Social", "Newsletter", "Part
 
 
 def _records(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "order_messages", spread=True)
+    return read_table(spark, base, "order_messages")
 
 
 def _customers(spark: SparkSession, base: str) -> DataFrame:
@@ -56,8 +57,8 @@ def revenue_by_clean_state(spark: SparkSession, base: str) -> DataFrame:
     trimmed, so that ' ca' and 'CA' count together."""
     customers = _customers(spark, base).select(
         "customer_id",
-        F.nullif(F.trim("source"), F.lit("")).alias("source"),
-        F.nullif(F.upper(F.trim("state")), F.lit("")).alias("state"))
+        F.nullif(clean_text(F.col("source")), F.lit("")).alias("source"),
+        F.nullif(F.upper(clean_text(F.col("state"))), F.lit("")).alias("state"))
     return ops.sales_totals(_typed(spark, base), customers, ("source", "state"))
 
 
@@ -244,13 +245,13 @@ def approx_buyers_by_state(spark: SparkSession, base: str) -> DataFrame:
 def order_total_quantiles(spark: SparkSession, base: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of order totals per source.
 
-    Each order joins its customer rows (the join is skew-split by adaptive
-    execution for hot customers); the percentile sketch is merged map-side.
+    Each order joins its customer rows, with hot customers dealt to several
+    tasks; the percentile sketch is merged map-side.
     """
     orders = (_typed(spark, base)
               .select(ops.customer_key().alias("key"), F.col("total"))
               .where(F.col("key").isNotNull() & F.col("total").isNotNull() & ~F.isnan("total")))
-    joined = ops.join_customers(orders, _customers(spark, base), ["source"])
+    joined = ops.join_orders(orders, _customers(spark, base), ["source"])
     q = F.percentile_approx("total", [0.5, 0.9, 0.99], 10000)
     return (joined.groupBy("source").agg(F.count(F.lit(1)).alias("orders"), q.alias("_q"))
             .select("source", "orders", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"),
