@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamtally.functions.timeparts import seconds_between, utc_hour, utc_hour_of_day
@@ -127,3 +127,19 @@ def latency_anomaly_model(spark: SparkSession, base: str) -> DataFrame:
     z = F.when(F.col("_sigma") > 0, (F.col("_log") - F.col("_mu")) / F.col("_sigma")).otherwise(F.lit(0.0))
     return scored.select("received_at", "host", "ts", "method", "hour_of_day", "duration_ms",
                          F.expm1("_mu").alias("typical_ms"), z.alias("z"), (z > 3).alias("anomalous"))
+
+
+def error_budget_daily(spark: SparkSession, base: str, tolerated: float = 0.05, days: int = 30) -> DataFrame:
+    """Per UTC day, how much of the tolerated failures the last ``days`` calendar days have used up.
+
+    A line that was shipped twice counts once. ``budget_used`` above 1 means overspent.
+    """
+    lines = access_log_dedup(spark, base)
+    number = F.floor(F.unix_micros("ts") / 86_400_000_000)
+    daily = (ops.requests(ops.parse_access_log(lines)).groupBy(number.alias("_day"))
+             .agg(F.count("*").alias("requests"), F.count_if(~F.col("status").between(200, 299)).alias("failures")))
+    # One row per day reaches this window, however many requests there are.
+    recent = Window.orderBy("_day").rangeBetween(1 - days, 0)
+    return (daily.withColumns({"window_requests": F.sum("requests").over(recent), "window_failures": F.sum("failures").over(recent)})
+            .select(F.date_from_unix_date(F.col("_day").cast("int")).alias("day"), "requests", "failures", "window_requests", "window_failures",
+                    (F.col("window_failures") / (tolerated * F.col("window_requests"))).alias("budget_used")))

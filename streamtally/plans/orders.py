@@ -13,8 +13,8 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from streamtally.functions.forms import clean_text
 from streamtally.functions.casts import finite_or_null
+from streamtally.functions.forms import clean_text
 from streamtally.functions.payloads import ISO_MICROS_FORMAT, TYPED_FIELDS, WIRE_FIELDS
 from streamtally.functions.timeparts import seconds_between, utc_date, utc_hour, utc_month
 from streamtally.operators import orders as ops
@@ -375,3 +375,15 @@ def daily_revenue_forecast(spark: SparkSession, base: str, horizon_days: int = 7
                     F.coalesce(F.col("intercept") + F.col("slope") * F.col("t"), F.col("mean")).alias("trend"),
                     F.coalesce("seasonal", F.lit(0.0)).alias("seasonal"))
             .withColumn("forecast", F.greatest(F.lit(0.0), F.col("trend") + F.col("seasonal"))))
+
+
+def order_archive_conflicts(spark: SparkSession, base: str) -> DataFrame:
+    """Records that replaced an order's archived record with another total, with both totals.
+
+    Null equals null and NaN equals NaN, and null differs from NaN.
+    """
+    typed = _typed(spark, base, keep=("partition", "offset", "timestamp")).where(F.col("order_id").isNotNull())
+    scanned = previous_in_order(typed.select("order_id", "partition", "offset", "timestamp", "total"), ["order_id"], "timestamp",
+                                ["partition", "offset"], value="total", bucket_seconds=30 * 86400, prev_name="old_total")
+    return (scanned.where((F.col("seq") > 1) & ~F.col("total").eqNullSafe(F.col("old_total")))
+            .select("order_id", "partition", "offset", F.col("timestamp").alias("replaced_at"), "old_total", F.col("total").alias("new_total")))
