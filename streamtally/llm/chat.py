@@ -59,7 +59,8 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
             .where(F.col("branch") <= branches).select("conv_id", "branch", "message_id"))
     for step in reversed(steps):  # each step adds the ancestors at its distance, so every ancestor is added once
         jump = step.where("up is not null").select("conv_id", "message_id", "up")
-        path = path.unionByName(path.join(jump, ["conv_id", "message_id"]).select("conv_id", "branch", F.col("up").alias("message_id")))
+        both = F.explode(F.array_compact(F.array("message_id", "up")))
+        path = saved(path.join(jump, ["conv_id", "message_id"], "left").select("conv_id", "branch", both.alias("message_id")), "path")
     return (path.join(rooted.select("conv_id", "message_id", F.col("depth").alias("place")), ["conv_id", "message_id"])
             .join(nodes.select("conv_id", "message_id", "role", "text"), ["conv_id", "message_id"])
             .select("conv_id", "branch", "place", "role", "text"))
