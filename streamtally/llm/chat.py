@@ -49,18 +49,18 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     while 2 ** len(steps) <= total and not reach.where("up is not null").isEmpty():
         steps.append(reach)
         above = reach.select("conv_id", F.col("message_id").alias("up"), F.col("up").alias("next"), F.col("score").alias("s"), F.col("depth").alias("d"))
-        reach = saved(reach.join(above, ["conv_id", "up"], "left")
-                      .select("conv_id", "message_id", F.col("next").alias("up"), (F.col("score") + F.coalesce("s", F.lit(0.0))).alias("score"),
-                              (F.col("depth") + F.coalesce("d", F.lit(0))).alias("depth")), "reach")
+        further = reach.where("up is not null").join(above, ["conv_id", "up"]).select(
+            "conv_id", "message_id", F.col("next").alias("up"), (F.col("score") + F.col("s")).alias("score"), (F.col("depth") + F.col("d")).alias("depth"))
+        reach = saved(reach.where("up is null").unionByName(further), "reach")  # those that reached their root stay as they are
     rooted = reach.where("up is null")
     answered = nodes.select("conv_id", F.col("parent_id").alias("message_id")).distinct()
     order = W.partitionBy("conv_id").orderBy((F.col("score") / F.col("depth")).desc(), "message_id")
-    path = (rooted.join(answered, ["conv_id", "message_id"], "left_anti").withColumn("branch", F.row_number().over(order))
-            .where(F.col("branch") <= branches).select("conv_id", "branch", "message_id"))
+    path = saved(rooted.join(answered, ["conv_id", "message_id"], "left_anti").withColumn("branch", F.row_number().over(order))
+                 .where(F.col("branch") <= branches).select("conv_id", "branch", "message_id"), "path")
     for step in reversed(steps):  # each step adds the ancestors at its distance, so every ancestor is added once
         jump = step.where("up is not null").select("conv_id", "message_id", "up")
-        both = F.explode(F.array_compact(F.array("message_id", "up")))
-        path = saved(path.join(jump, ["conv_id", "message_id"], "left").select("conv_id", "branch", both.alias("message_id")), "path")
+        ancestors = path.join(jump, ["conv_id", "message_id"]).select("conv_id", "branch", F.col("up").alias("message_id"))
+        path = path.unionByName(saved(ancestors, "path"))
     return (path.join(rooted.select("conv_id", "message_id", F.col("depth").alias("place")), ["conv_id", "message_id"])
             .join(nodes.select("conv_id", "message_id", "role", "text"), ["conv_id", "message_id"])
             .select("conv_id", "branch", "place", "role", "text"))
