@@ -61,6 +61,11 @@ def vote_intake(votes: DataFrame) -> DataFrame:
             .withColumn("reject_reason", F.when(F.col("link_id").isNull(), F.lit("invalid id"))))
 
 
+def vote_events(intake: DataFrame) -> DataFrame:
+    """The store's event, JSON text ``{"ID": link_id}``, for each accepted vote."""
+    return accepted_votes(intake).select("vote_id", F.to_json(F.struct(F.col("link_id").alias("ID"))).alias("event_json"))
+
+
 def accepted_posts(intake: DataFrame) -> DataFrame:
     return intake.where(F.col("reject_reason").isNull())
 

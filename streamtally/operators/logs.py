@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from streamtally.functions.logs import LEVELS, access_fields, level_rank, logfmt_map
 from streamtally.functions.timeparts import floor_to_seconds, seconds_between, utc_date
+from streamtally.session import saved
 
 HISTOGRAM_BOUNDS_MS = (5, 10, 25, 50, 100, 250, 500, 1000, 2500, 5000, 10000)
 
@@ -103,7 +104,8 @@ def minute_anomalies(reqs: DataFrame, lookback: int = 60, sigmas: float = 3.0) -
 
     The series is dense from the first to the last minute with a request.
     """
-    per_minute = reqs.groupBy(floor_to_seconds("ts", 60).alias("minute")).agg(F.count(F.lit(1)).alias("requests"))
+    # Written once: the steps below read the counts several times, and the log is long.
+    per_minute = saved(reqs.groupBy(floor_to_seconds("ts", 60).alias("minute")).agg(F.count(F.lit(1)).alias("requests")), "minute-counts")
     bounds = per_minute.agg(F.min("minute").alias("m0"), F.max("minute").alias("m1"))
     days = bounds.select("m0", "m1", F.explode(F.sequence(utc_date("m0"), utc_date("m1"))).alias("day"))
     day_start = F.timestamp_seconds(F.unix_date("day").cast("bigint") * 86400)

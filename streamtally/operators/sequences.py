@@ -85,7 +85,8 @@ def prior_running_max(df: DataFrame, order_ts: str, value: str, tiebreak: Sequen
     in_bucket = (Window.partitionBy("_bucket").orderBy(*order)
                  .rowsBetween(Window.unboundedPreceding, -1))
     scanned = bucketed.withColumn("_in_bucket", F.max(value).over(in_bucket))
-    per_bucket = bucketed.groupBy("_bucket").agg(F.max(value).alias("_bucket_max"))
+    # Summarised from the scan, so the input is read and shuffled once.
+    per_bucket = scanned.groupBy("_bucket").agg(F.max(F.greatest("_in_bucket", value)).alias("_bucket_max"))
     earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_bucket.select("_bucket", F.max("_bucket_max").over(earlier).alias("_carry"))
     joined = scanned.join(carry, "_bucket", "inner")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from streamtally.functions.timeparts import seconds_between, utc_hour, utc_hour_of_day
 from streamtally.operators import logs as ops
+from streamtally.operators.orders import salted_join
 from streamtally.sources.tables import read_table
 from streamtally.streaming import logs as streams
 
@@ -123,7 +124,7 @@ def latency_anomaly_model(spark: SparkSession, base: str) -> DataFrame:
     model = (reqs.groupBy("method", "hour_of_day")
              .agg(F.avg("_log").alias("_mu"), F.stddev_pop("_log").alias("_sigma"),
                   F.count(F.lit(1)).alias("_n")))
-    scored = reqs.join(model, ["method", "hour_of_day"])
+    scored = salted_join(reqs, model, ["method", "hour_of_day"])
     z = F.when(F.col("_sigma") > 0, (F.col("_log") - F.col("_mu")) / F.col("_sigma")).otherwise(F.lit(0.0))
     return scored.select("received_at", "host", "ts", "method", "hour_of_day", "duration_ms",
                          F.expm1("_mu").alias("typical_ms"), z.alias("z"), (z > 3).alias("anomalous"))

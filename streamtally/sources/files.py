@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from streamtally.functions.payloads import WIRE_SCHEMA
@@ -38,8 +39,10 @@ def read_products(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_logs(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
-    """Log lines from a folder, one row per line in column ``line``. A stream reads
-    each file once, so files must be complete when they appear."""
-    if streaming:
-        return spark.readStream.text(path).withColumnRenamed("value", "line")
-    return spark.read.text(path).withColumnRenamed("value", "line")
+    """Log lines from files in one folder per host: ``(received_at, host, line)``.
+
+    ``host`` is the name of a file's folder and ``received_at`` the time the file was
+    last written. A stream reads each file once, so files must be complete when they appear."""
+    lines = (spark.readStream if streaming else spark.read).text(path)
+    return lines.select(F.col("_metadata.file_modification_time").alias("received_at"),
+                        F.url_decode(F.element_at(F.split("_metadata.file_path", "/"), -2)).alias("host"), F.col("value").alias("line"))
