@@ -1,7 +1,7 @@
 """Main text of web pages.
 
-Markup is read once into lines of text, without scripts, menus, forms and other parts
-that element and class names give away. A page that marks its article has its main
+Markup is read once into lines of text, without scripts, menus and other parts that
+element and class names give away. A page that marks its article has its main
 text there. In other pages, lines that the page shares with its neighbour are
 furniture of the site: pages are ordered by host and path, each is compared with the
 one before it on the same host (the first with the one after it), and the longest
@@ -13,6 +13,7 @@ from __future__ import annotations
 import html
 import re
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -32,51 +33,110 @@ _TOKEN = re.compile(
 _INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup "
                     "time tt u var wbr".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-_FURNITURE = frozenset("nav footer aside form head button select dialog menu svg".split())
+_FURNITURE = frozenset("nav footer aside head button select dialog menu svg".split())
 _FURNITURE_NAME = re.compile(
     r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z0-9])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|menu|nav\w*|sidebar|cookies?|consent|notices?|popup"""
     r"""|comments?|replies|newsletter|share|social|related|breadcrumbs?)(?![a-z0-9])""", re.IGNORECASE)
 
 
+# Elements whose end tag may be missing: which start tags end them, unless one of the last group was opened in between.
+_CELL = frozenset("table td th caption button object template".split())
+_LIST = frozenset("ul ol menu".split())
+_ENDED_BY = {tag: (frozenset(["p"]), _CELL) for tag in (
+    "address article aside blockquote center details dialog dir div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr "
+    "main menu nav ol p pre section table ul").split()}
+_ENDED_BY |= {"li": (frozenset(["li"]), _LIST), "dt": (frozenset(["dt", "dd"]), frozenset(["dl"])), "dd": (frozenset(["dt", "dd"]), frozenset(["dl"])),
+              "option": (frozenset(["option"]), frozenset(["select"])), "td": (frozenset(["td", "th"]), frozenset(["table"])),
+              "th": (frozenset(["td", "th"]), frozenset(["table"])), "tr": (frozenset(["tr"]), frozenset(["table"]))}
+_TABLE_PARTS = frozenset("table caption thead tbody tfoot tr td th".split())
+
+_TEXT, _FORM, _SKIPPED = range(3)
+
+
+class _Open:
+    """The elements that are open, each with what its text counts as."""
+
+    def __init__(self):
+        self.tags: list[str] = []
+        self.kinds = [_TEXT]
+        self.counts: Counter = Counter()
+
+    def end(self, ended: frozenset[str], within: frozenset[str]) -> None:
+        """Ends the innermost of the elements ``ended`` and all in it, unless it lies outside one of ``within``."""
+        if not any(self.counts[tag] for tag in ended):
+            return
+        for at in range(len(self.tags) - 1, -1, -1):
+            if self.tags[at] in ended:
+                for tag in self.tags[at:]:
+                    self.counts[tag] -= 1
+                del self.tags[at:], self.kinds[at + 1:]
+                return
+            if self.tags[at] in within:
+                return
+
+    def start(self, tag: str, kind: int) -> None:
+        self.tags.append(tag)
+        self.kinds.append(kind)
+        self.counts[tag] += 1
+
+    @property
+    def inside(self) -> bool:
+        return self.counts["article"] + self.counts["main"] > 0
+
+
+_BLOCKS = frozenset(_ENDED_BY) | _TABLE_PARTS | {"body", "html"}
+
+
 def page_lines(page: str) -> tuple[list[str], bool]:
-    """The page's lines of text, and whether they come from a marked article."""
-    lines: list[tuple[bool, str]] = []
+    """The page's lines of text, and whether they come from a marked article.
+
+    Text in forms counts only where it is longer than the text outside them, as when a form
+    surrounds the whole page.
+    """
+    lines: list[tuple[bool, int, str]] = []
     block: list[str] = []
-    at, inside, skipped, depth = 0, 0, "", 0
+    at, opened = 0, _Open()
 
     def end_block() -> None:
         line = " ".join(html.unescape("".join(block)).split())
         block.clear()
-        if line:
-            lines.append((inside > 0, line))
+        if line:  # where skipped text begins within a line, the rest of the line counts as what is around it
+            lines.append((opened.inside, next(k for k in reversed(opened.kinds) if k != _SKIPPED), line))
 
     for token in _TOKEN.finditer(page):
-        if not skipped:
+        if opened.kinds[-1] != _SKIPPED:
             block.append(page[at:token.start()])
         at = token.end()
         tag = (token["tag"] or "").lower()
         if not tag:
             continue
-        opens = not token["close"] and tag not in _VOID and not token["rest"].endswith("/")
-        if skipped:
-            if tag == skipped:
-                depth += 1 if opens else -1 if token["close"] else 0
-                skipped = skipped if depth else ""
-            continue
         if tag == "br":
             block.append(" ")
         elif tag not in _INLINE:
             end_block()
-        if opens and (tag in _FURNITURE or tag == "header" and not inside or token["rest"] and _FURNITURE_NAME.search(token["rest"])
-                      and tag not in ("html", "body", "article", "main")):
-            skipped, depth = tag, 1
-        elif tag in ("article", "main"):
-            inside = max(inside + (1 if opens else -1), 0)
-    if not skipped:
+        if token["close"]:
+            opened.end(frozenset([tag]), _BLOCKS if tag in _INLINE else frozenset(["table"]) if tag in _TABLE_PARTS else _CELL)
+            continue
+        if tag in _ENDED_BY:
+            opened.end(*_ENDED_BY[tag])
+        if tag in _VOID or token["rest"].endswith("/"):
+            continue
+        kind = opened.kinds[-1]
+        if tag == "main" or tag == "article" and kind == _FORM:
+            kind = _TEXT
+        elif tag not in ("html", "body", "article") and (
+                tag in _FURNITURE or tag == "header" and not opened.inside or token["rest"] and _FURNITURE_NAME.search(token["rest"])):
+            kind = _SKIPPED
+        elif tag == "form":
+            kind = max(kind, _FORM)
+        opened.start(tag, kind)
+    if opened.kinds[-1] != _SKIPPED:
         block.append(page[at:])
     end_block()
-    marked = any(own for own, _ in lines)
-    return [line for own, line in lines if own or not marked], marked
+    marked = any(inside for inside, _, _ in lines)
+    sizes = [sum(len(line) for inside, kind, line in lines if kind == k and (inside or not marked)) for k in (_TEXT, _FORM)]
+    most = _FORM if sizes[_FORM] > sizes[_TEXT] else _TEXT
+    return [line for inside, kind, line in lines if kind <= most and (inside or not marked)], marked
 
 
 def without_shared(lines: list[str], other: list[str]) -> list[str]:

@@ -170,6 +170,15 @@ def test_page_text(spark):
     assert pagetext.without_shared(["a", "b", "c", "a"], ["b", "a", "x"]) == ["a", "c"]
 
 
+def test_skipped_parts_end_where_html_ends_them(spark):
+    def text(page):
+        return pagetext.main_text(spark.createDataFrame([(1, "http://a.b/", page)], "page_id long, url string, html string")).first().text
+    assert text("<article><p class='notice'>ad<p>one<ul><li class='share'>like<li>two</ul><div>three<p class='promo'>ad</div>four</article>") == "one\ntwo\nthree\nfour"
+    assert text("<body><form id=f><div>top</div><article><p>story<span class='ad'>ad</span></article></form></body>") == "story"
+    assert text("<form><p>A long story in a form around the page</p></form><p>end") == "A long story in a form around the page\nend"
+    assert text("<p>story and more</p><form>search</form>") == "story and more"
+
+
 def test_neighbours_reach_the_recall(spark):
     rng = np.random.default_rng(2)
     vectors = [[float(x) for x in v] for v in rng.normal(size=(3000, 8))]
