@@ -1,11 +1,13 @@
 """Main text of web pages.
 
 Markup is read once into lines of text, without scripts, menus and other parts that
-element and class names give away. A page that marks its article has its main
-text there. In other pages, lines that the page shares with its neighbour are
-furniture of the site: pages are ordered by host and path, each is compared with the
-one before it on the same host (the first with the one after it), and the longest
-common subsequence of their lines is deleted.
+element and class names give away. A page that marks its article has its main text
+there. In other pages, lines that the page shares with its neighbour are furniture of
+the site: pages are ordered by host and path, each is compared with a page beside it on
+the same host, and the longest common subsequence of their lines is deleted.
+
+Copies of a page say nothing about the site, so a page is compared with the nearest one
+that has less than half of its text, or else with the one that has the least of it.
 """
 
 from __future__ import annotations
@@ -13,17 +15,20 @@ from __future__ import annotations
 import html
 import re
 from bisect import bisect_left
-from collections import Counter
-from collections.abc import Iterator
+from collections import Counter, deque
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamtally.llm.urlrules import url_host, url_path
-from streamtally.session import saved
 from streamtally.sources.tables import read_table
 
+REACH = 8  # a page is compared with pages up to so many places before and after it
+BATCH_CHARS = 1 << 22
+
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)"""
     r"""|<(?P<raw>script|style|textarea|title|noscript|template|iframe)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"""
@@ -53,6 +58,11 @@ _TABLE_PARTS = frozenset("table caption thead tbody tfoot tr td th".split())
 _TEXT, _FORM, _SKIPPED = range(3)
 
 
+class Line(NamedTuple):
+    text: str
+    own: bool  # may belong to the main text
+
+
 class _Open:
     """The elements that are open, each with what its text counts as."""
 
@@ -87,8 +97,8 @@ class _Open:
 _BLOCKS = frozenset(_ENDED_BY) | _TABLE_PARTS | {"body", "html"}
 
 
-def page_lines(page: str) -> tuple[list[str], bool]:
-    """The page's lines of text, and whether they come from a marked article.
+def page_lines(page: str) -> tuple[list[Line], bool]:
+    """The page's lines of text, and whether it marks an article. If so, only those of the article are its own.
 
     Text in forms counts only where it is longer than the text outside them, as when a form
     surrounds the whole page.
@@ -136,11 +146,11 @@ def page_lines(page: str) -> tuple[list[str], bool]:
     marked = any(inside for inside, _, _ in lines)
     sizes = [sum(len(line) for inside, kind, line in lines if kind == k and (inside or not marked)) for k in (_TEXT, _FORM)]
     most = _FORM if sizes[_FORM] > sizes[_TEXT] else _TEXT
-    return [line for inside, kind, line in lines if kind <= most and (inside or not marked)], marked
+    return [Line(line, kind <= most and (inside or not marked)) for inside, kind, line in lines], marked
 
 
-def without_shared(lines: list[str], other: list[str]) -> list[str]:
-    """``lines`` without their longest common subsequence with ``other``."""
+def shared_places(lines: list[str], other: list[str]) -> set[int]:
+    """The places in ``lines`` of their longest common subsequence with ``other``."""
     places: dict[str, list[int]] = {}
     for i, line in enumerate(other):
         places.setdefault(line, []).append(i)
@@ -160,48 +170,124 @@ def without_shared(lines: list[str], other: list[str]) -> list[str]:
     while chain:
         shared.add(chain[0])
         chain = chain[1]
+    return shared
+
+
+def without_shared(lines: list[str], other: list[str]) -> list[str]:
+    """``lines`` without their longest common subsequence with ``other``."""
+    shared = shared_places(lines, other)
     return [line for i, line in enumerate(lines) if i not in shared]
 
 
-def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        read = [page_lines(page.as_py() or "") for page in batch.column(2)]
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array([r[0] for r in read], pa.list_(pa.string())),
-                                          pa.array([r[1] for r in read], pa.bool_())], names=["id", "url", "lines", "marked"])
+class Page(NamedTuple):
+    """The lines of one or more successive rows."""
+
+    host: str
+    lines: list[Line]
+    texts: list[str]
+    rows: list[tuple[int, str]]
+    marked: bool
 
 
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compares each row with the one before it on its host, the first with the one after it."""
-    def out(row: tuple, lines: list[str]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array([row[0]], pa.int64()), pa.array([row[1]], pa.string()), pa.array([lines], pa.list_(pa.string()))],
-                                          names=["id", "url", "lines"])
-    before, waiting = None, False
+def main_lines(page: Page, others: Iterable[Page]) -> list[str]:
+    """The page's own lines without those of the site, found by the first fitting page of ``others``.
+
+    A page that has all of this page's own lines is a copy and tells nothing. If all are, every line stays.
+    """
+    best = own = [line.text for line in page.lines if line.own]
+    size, most = sum(map(len, own)), 0
+    for other in others:
+        shared = shared_places(page.texts, other.texts)
+        left = [line.text for i, line in enumerate(page.lines) if line.own and i not in shared]
+        kept = sum(map(len, left))
+        if kept > most:
+            best, most = left, kept
+        if 2 * kept > size:
+            break
+    return best
+
+
+def _pages(batches: Iterator[pa.RecordBatch]) -> Iterator[Page]:
+    """Pages in the given order; successive rows of one host with equal lines are one page."""
+    last = None
     for batch in batches:
-        for row in zip(*(c.to_pylist() for c in batch.columns)):
-            same = before is not None and before[3] == row[3]
-            if waiting:
-                yield out(before, without_shared(before[2], row[2]) if same else before[2])
-            if same:
-                yield out(row, without_shared(row[2], before[2]))
-            before, waiting = row, not same
-    if waiting:
-        yield out(before, before[2])
+        for id_, url, page, host in zip(*batch.columns):
+            lines, marked = page_lines(page.as_py() or "")
+            row = id_.as_py(), url.as_py()
+            if last and last.host == host.as_py() and last.lines == lines:
+                last.rows.append(row)
+                continue
+            if last:
+                yield last
+            last = Page(host.as_py(), lines, [line.text for line in lines], [row], marked)
+    if last:
+        yield last
+
+
+def _compared(pages: Iterator[Page]) -> Iterator[tuple[Page, list[str]]]:
+    """Each page with its main text, found by the pages of its host up to ``REACH`` places away, those before it first."""
+    near: deque[Page] = deque()
+    at = 0  # the place in ``near`` of the next page to compare
+
+    def compared() -> tuple[Page, list[str]]:
+        page = near[at]
+        places = (p for d in range(1, REACH + 1) for p in (at - d, at + d) if 0 <= p < len(near))
+        return page, main_lines(page, (near[p] for p in places))
+
+    for page in pages:
+        if near and near[0].host != page.host:
+            while at < len(near):
+                yield compared()
+                at += 1
+            near.clear()
+            at = 0
+        if not page.texts or page.marked:
+            yield page, [line.text for line in page.lines if line.own]
+            continue
+        near.append(page)
+        if len(near) > at + REACH:
+            yield compared()
+            at += 1
+            if at > REACH:
+                near.popleft()
+                at -= 1
+    while at < len(near):
+        yield compared()
+        at += 1
+
+
+def _main_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows: list[tuple[int, str, str]] = []
+    size = 0
+
+    def out() -> pa.RecordBatch:
+        ids, urls, texts = zip(*rows)
+        return pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(urls, pa.string()), pa.array(texts, pa.string())], names=["id", "url", "text"])
+
+    for page, lines in _compared(_pages(batches)):
+        text = "\n".join(lines)
+        for id_, url in page.rows:
+            rows.append((id_, url, text))
+            size += len(text) + 100
+            if size > BATCH_CHARS:
+                yield out()
+                rows.clear()
+                size = 0
+    if rows:
+        yield out()
 
 
 def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """``(id, url, text)``, one row for each row of ``pages``; blocks of text are joined by line feeds.
 
-    Null pages and pages without text have an empty text. A page without a marked article
-    that is alone on its host keeps all its lines. Ids are 64-bit integers.
+    Null pages and pages without text have an empty text. A page keeps all its own lines if its
+    partition has no other page of its host but copies. Ids are 64-bit integers.
     """
-    read = saved(pages.select(F.col(id_col).cast("long").alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"))
-                 .mapInArrow(_read, "id long, url string, lines array<string>, marked boolean"), "lines")
-    unmarked = read.where(~F.col("marked")).select("id", "url", "lines", url_host("url").alias("host"), url_path("url").alias("path"))
     order = ["host", "path", "url", "id"]
-    compared = (unmarked.repartitionByRange(*order).sortWithinPartitions(*order).select("id", "url", "lines", "host")
-                .mapInArrow(_compare, "id long, url string, lines array<string>"))
-    both = read.where("marked").select("id", "url", "lines").unionByName(compared)
-    return both.select(F.col("id").alias(id_col), F.col("url").alias(url_col), F.array_join("lines", "\n").alias("text"))
+    rows = pages.select(F.col(id_col).cast("long").alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"))
+    placed = rows.withColumn("host", url_host("url")).withColumn("path", url_path("url")).repartitionByRange(*order).sortWithinPartitions(*order)
+    return placed.select("id", "url", "html", "host").mapInArrow(_main_texts, "id long, url string, text string").select(
+        F.col("id").alias(id_col), F.col("url").alias(url_col), "text")
 
 
 def page_main_text(spark, base: str) -> DataFrame:

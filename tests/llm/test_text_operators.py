@@ -179,6 +179,20 @@ def test_skipped_parts_end_where_html_ends_them(spark):
     assert text("<p>story and more</p><form>search</form>") == "story and more"
 
 
+def page_texts(spark, pages):
+    rows = [(i, url, page) for i, (url, page) in enumerate(pages)]
+    got = pagetext.main_text(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)).collect()
+    return [r.text for r in sorted(got)]
+
+
+def test_copies_of_a_page_keep_their_text(spark):
+    site = "<div>Welcome</div><p>{}</p><p>{}</p>"
+    copies = [(f"http://s.t/a?page={i}", site.format("a long story", "its end")) for i in range(12)]
+    assert page_texts(spark, copies) == ["Welcome\na long story\nits end"] * 12
+    near = [("http://s.t/b", site.format("a long story", "its other end")), ("http://s.t/c", site.format("something else", "and more"))]
+    assert page_texts(spark, copies + near) == ["a long story\nits end"] * 12 + ["a long story\nits other end", "something else\nand more"]
+
+
 def test_neighbours_reach_the_recall(spark):
     rng = np.random.default_rng(2)
     vectors = [[float(x) for x in v] for v in rng.normal(size=(3000, 8))]
