@@ -1,10 +1,10 @@
 """Main text of web pages.
 
 Markup is read once into lines of text, without scripts, menus and other parts that
-element and class names give away. A page that marks its article has its main text
-there. In other pages, lines that the page shares with its neighbour are furniture of
-the site: pages are ordered by host and path, each is compared with a page beside it on
-the same host, and the longest common subsequence of their lines is deleted.
+element and class names give away. Lines that a page shares with its neighbour are
+furniture of the site: pages are ordered by host and path, each is compared with a page
+beside it on the same host, and the longest common subsequence of their lines is
+deleted. Of a page that marks its article, only lines of the article are kept.
 
 Copies of a page say nothing about the site, so a page is compared with the nearest one
 that has less than half of its text, or else with the one that has the least of it.
@@ -97,8 +97,8 @@ class _Open:
 _BLOCKS = frozenset(_ENDED_BY) | _TABLE_PARTS | {"body", "html"}
 
 
-def page_lines(page: str) -> tuple[list[Line], bool]:
-    """The page's lines of text, and whether it marks an article. If so, only those of the article are its own.
+def page_lines(page: str) -> list[Line]:
+    """The page's lines of text. If it marks an article, only those of the article are its own.
 
     Text in forms counts only where it is longer than the text outside them, as when a form
     surrounds the whole page.
@@ -146,7 +146,7 @@ def page_lines(page: str) -> tuple[list[Line], bool]:
     marked = any(inside for inside, _, _ in lines)
     sizes = [sum(len(line) for inside, kind, line in lines if kind == k and (inside or not marked)) for k in (_TEXT, _FORM)]
     most = _FORM if sizes[_FORM] > sizes[_TEXT] else _TEXT
-    return [Line(line, kind <= most and (inside or not marked)) for inside, kind, line in lines], marked
+    return [Line(line, kind <= most and (inside or not marked)) for inside, kind, line in lines]
 
 
 def shared_places(lines: list[str], other: list[str]) -> set[int]:
@@ -186,7 +186,6 @@ class Page(NamedTuple):
     lines: list[Line]
     texts: list[str]
     rows: list[tuple[int, str]]
-    marked: bool
 
 
 def main_lines(page: Page, others: Iterable[Page]) -> list[str]:
@@ -212,14 +211,14 @@ def _pages(batches: Iterator[pa.RecordBatch]) -> Iterator[Page]:
     last = None
     for batch in batches:
         for id_, url, page, host in zip(*batch.columns):
-            lines, marked = page_lines(page.as_py() or "")
+            lines = page_lines(page.as_py() or "")
             row = id_.as_py(), url.as_py()
             if last and last.host == host.as_py() and last.lines == lines:
                 last.rows.append(row)
                 continue
             if last:
                 yield last
-            last = Page(host.as_py(), lines, [line.text for line in lines], [row], marked)
+            last = Page(host.as_py(), lines, [line.text for line in lines], [row])
     if last:
         yield last
 
@@ -241,8 +240,8 @@ def _compared(pages: Iterator[Page]) -> Iterator[tuple[Page, list[str]]]:
                 at += 1
             near.clear()
             at = 0
-        if not page.texts or page.marked:
-            yield page, [line.text for line in page.lines if line.own]
+        if not page.texts:
+            yield page, []
             continue
         near.append(page)
         if len(near) > at + REACH:

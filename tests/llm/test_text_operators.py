@@ -193,6 +193,11 @@ def test_copies_of_a_page_keep_their_text(spark):
     assert page_texts(spark, copies + near) == ["a long story\nits end"] * 12 + ["a long story\nits other end", "something else\nand more"]
 
 
+def test_site_lines_in_marked_articles_are_found_by_neighbours(spark):
+    site = "<nav>menu</nav><main><p>Read our other stories</p><p>{}</p></main><div>Imprint</div>"
+    assert page_texts(spark, [(f"http://s.t/{t}", site.format(t)) for t in ("one", "two", "three")]) == ["one", "two", "three"]
+
+
 def test_neighbours_reach_the_recall(spark):
     rng = np.random.default_rng(2)
     vectors = [[float(x) for x in v] for v in rng.normal(size=(3000, 8))]
