@@ -15,6 +15,7 @@ runs again gives the same result.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import random
 import re
@@ -50,14 +51,21 @@ class TokenIds(dict):
 
     No token spans the start of a single space between other characters, so texts are
     encoded word by word, and words that were seen before are looked up. Texts with
-    a space next to other white space are encoded whole.
+    a space next to other white space are encoded whole. Texts with one of the tokens
+    that the vocabulary adds to the merged ones, such as ``<|endoftext|>``, are left to the
+    tokenizers library, which gives each of these a single id.
     """
 
     _SPACES = re.compile(r"\s | \s")
 
-    def __init__(self, ranks_file: str):
+    def __init__(self, tokenizer_dir: str):
         import tiktoken
-        with open(ranks_file, "rb") as lines:
+        self._file = os.path.join(tokenizer_dir, "byte_bpe_50k.json")
+        with open(self._file, encoding="utf-8") as file:
+            added = [token["content"] for token in json.load(file)["added_tokens"]]
+        self._added = re.compile("|".join(map(re.escape, added)) or r"(?!)")
+        self._tokenizer = None
+        with open(os.path.join(tokenizer_dir, "byte_bpe_50k.tiktoken"), "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self._encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         super().__init__()
@@ -71,7 +79,15 @@ class TokenIds(dict):
         ids = self[word] = self._encoded(" " + word)
         return ids
 
+    def _with_added(self, text: str) -> bytes:
+        if self._tokenizer is None:
+            from tokenizers import Tokenizer
+            self._tokenizer = Tokenizer.from_file(self._file)
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
     def of(self, text: str) -> bytes:
+        if self._added.search(text):
+            return self._with_added(text)
         if self._SPACES.search(text):
             return self._encoded(text)
         first, *words = text.split(" ")
@@ -84,10 +100,8 @@ def token_pieces(docs: DataFrame, tokenizer_dir: str, id_col: str = "doc_id", te
 
     All pieces but the first are of full length. Null counts as an empty text, which is one separator.
     """
-    ranks_file = os.path.join(tokenizer_dir, "byte_bpe_50k.tiktoken")
-
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of = TokenIds(ranks_file)
+        ids_of = TokenIds(tokenizer_dir)
         end = np.array([SEPARATOR_ID], "<u4").tobytes()
         for batch in batches:
             rows, piece, start, length, crc = [], [], [], [], []

@@ -119,10 +119,10 @@ def test_shards_are_as_even_as_can_be(spark):
 
 def test_packing_keeps_every_token(spark):
     from tokenizers import Tokenizer
-    rows = [(i, prose(i, 10 + 37 * i % 900)) for i in range(60)] + [(100, None), (101, ""), (102, "a  b \n c   d  "), (103, "<|endoftext|> é ü"), (104, prose(9, 4000))]
+    rows = [(i, prose(i, 10 + 37 * i % 900)) for i in range(60)] + [(100, None), (101, ""), (102, "a  b \n c   d  "), (103, "<|endoftext|> é ü"), (104, prose(9, 4000)),
+            (105, "a<|endoftext|>b"), (106, "one <|endoftext|>  two <|endoftext|>")]
     got = packing.packed_documents(docs(spark, rows)).toPandas()
     tokenizer = Tokenizer.from_file(os.environ["TOKENIZER_DIR"] + "/byte_bpe_50k.json")
-    tokenizer.encode_special_tokens = True
     for i, text in rows:
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 2], "<u4")
         own = got[got.doc_id == i].sort_values("piece")
