@@ -1,8 +1,8 @@
 """Toxicity by the nearest labelled examples.
 
 Terms are words and their leading letters (so inflected forms share terms), and the
-vocabulary holds those that occur in clearly more examples of one class than of
-the other. Examples and documents are TF-IDF vectors over it, and a document is
+vocabulary holds those whose share of one class's examples is many times their share
+of the other's. Examples and documents are TF-IDF vectors over it, and a document is
 scored by the votes of the labelled examples with the highest cosine, nearer ones
 weighing more.
 
@@ -31,7 +31,7 @@ NEIGHBOURS = 15
 BLOCK = 64
 LEADING_BYTES = (4, 5, 6, 8)
 LEAST_EXAMPLES = 8  # a term of the vocabulary occurs in so many examples at least
-LEAST_CONTRAST = 7.0  # standard deviations between its shares of the two classes
+LEAST_RATIO = 16.0  # between its shares of the two classes; eight examples of one class are enough if both are of one size
 
 _MASKS = np.array([(1 << (8 * n)) - 1 for n in range(9)], dtype=np.uint64)
 
@@ -221,12 +221,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     sizes = {r["label"]: r["count"] for r in examples.groupBy("label").count().collect()}
     counts = np.array([sizes.get(0, 0), sizes.get(1, 0)])
     total = int(counts.sum())
-    spread = F.lit(float(counts[1])) / max(total, 1)
+    # Half an example more in each class, so that a term of only one class has a ratio too.
+    toxic = (F.col("toxic") + 0.5) / (float(counts[1]) + 1)
+    clean = (F.col("every") - F.col("toxic") + 0.5) / (float(counts[0]) + 1)
     terms = (examples.select("text", "label").mapInArrow(_term_counts, "term long, toxic long, every long")
              .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("every").alias("every"))
-             .where(F.col("every") >= LEAST_EXAMPLES)
-             .where(F.abs(F.col("toxic") - F.col("every") * spread)
-                    >= LEAST_CONTRAST * F.sqrt(F.col("every") * spread * (1 - spread) * (1 - F.col("every") / (total + 1)))).toPandas())
+             .where(F.col("every") >= LEAST_EXAMPLES).where(F.greatest(toxic / clean, clean / toxic) >= LEAST_RATIO).toPandas())
     vocabulary = Vocabulary.of(terms["term"].to_numpy(np.int64).view(np.uint64), np.log((total + 1) / terms["every"].to_numpy(float)))
 
     def example_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -73,6 +73,15 @@ def test_toxicity_of_held_out_texts(spark):
     assert all(r.t.score < 0.3 and not r.t.evidence for r in got if r.doc_id >= 900)
 
 
+def test_rare_toxic_words_count_when_classes_are_of_one_size(spark):
+    # The insults are made-up words.
+    rows = [(i, prose(i, 40) + ((" gromblish" if i < 20 else " snarfek") if i % 2 == 0 else " kindly")) for i in range(300)]
+    labels = spark.createDataFrame([(i, int(i % 2 == 0)) for i in range(300)], "doc_id long, toxic int")
+    model = toxicity.fit_toxicity(docs(spark, rows), labels)
+    scores = docs(spark, [(900, "you gromblish"), (901, "kindly")]).select("doc_id", toxicity.toxicity(model)["evidence"].alias("e")).collect()
+    assert {r.doc_id: {i for i in r.e if i < 20 and i % 2 == 0} for r in scores} == {900: set(range(0, 20, 2)), 901: set()}
+
+
 def test_block_max_search_equals_all_products():
     rng = np.random.default_rng(1)
     dense = rng.random((300, 20)) * (rng.random((300, 20)) < 0.2)
