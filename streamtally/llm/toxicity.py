@@ -32,6 +32,7 @@ BLOCK = 64
 LEADING_BYTES = (4, 5, 6, 8)
 LEAST_EXAMPLES = 8  # a term of the vocabulary occurs in so many examples at least
 LEAST_RATIO = 16.0  # between its shares of the two classes; eight examples of one class are enough if both are of one size
+COMPARED = 50  # an example is compared with at most so many others to find copies
 
 _MASKS = np.array([(1 << (8 * n)) - 1 for n in range(9)], dtype=np.uint64)
 
@@ -156,18 +157,15 @@ class ToxicityModel(NamedTuple):
         return scores, evidence
 
 
-def _passage_mark(texts: Texts) -> np.ndarray:
-    """The smallest hash of five successive words: near copies of a text mostly have the same."""
+def _passages(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all runs of five successive words, text by text, and where each text's begin."""
     words = find_words(texts, PUNCTUATION)
     hashes = hash_words(texts, words)
     rolled = hashes.copy()
     for i in range(1, 5):
         rolled[i:] = mixed(rolled[i:] + hashes[:-i] * np.uint64(2 * i + 1))
-    marks = np.zeros(len(texts.offsets) - 1, np.uint64)
-    some = np.flatnonzero(np.diff(words.bounds))
-    if len(some):
-        marks[some] = np.minimum.reduceat(np.where(_inner(words.bounds, len(hashes)), rolled, ~np.uint64(0)), words.bounds[some])
-    return marks
+    inner = _inner(words.bounds, len(hashes))
+    return rolled[inner], np.concatenate(([0], np.cumsum(inner)))[words.bounds]
 
 
 def _inner(bounds: np.ndarray, n: int) -> np.ndarray:
@@ -176,13 +174,33 @@ def _inner(bounds: np.ndarray, n: int) -> np.ndarray:
 
 
 def _marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds each text's smallest passage hash, which near copies mostly share; null for texts of under five words."""
     for batch in batches:
         for texts in text_slices(batch.column(1)):
-            n = len(texts.offsets) - 1
-            yield pa.RecordBatch.from_arrays([*(c.slice(texts.first, n) for c in batch.columns), pa.array(_passage_mark(texts).view(np.int64))],
+            hashes, bounds = _passages(texts)
+            marks = [int(hashes[a:b].min().view(np.int64)) if b > a else None for a, b in zip(bounds, bounds[1:])]
+            yield pa.RecordBatch.from_arrays([*(c.slice(texts.first, len(marks)) for c in batch.columns), pa.array(marks, pa.int64())],
                                              names=["id", "text", "label", "mark"])
 
 
+def _without_copies(rows: pa.Table) -> pa.Table:
+    """The rows of one mark without copies: of two texts that share half of the shorter one's passages, the smaller id stays.
+
+    Each is compared with at most ``COMPARED`` rows that stay; a copy that they don't show stays too.
+    """
+    rows = rows.sort_by("id")
+    kept, sets = [], []
+    for texts in text_slices(rows["text"]):
+        hashes, bounds = _passages(texts)
+        for i, (a, b) in enumerate(zip(bounds, bounds[1:])):
+            own = np.unique(hashes[a:b])
+            if not any(2 * len(np.intersect1d(own, other, assume_unique=True)) >= max(min(len(own), len(other)), 1) for other in sets):
+                kept.append(texts.first + i)
+                if len(sets) < COMPARED:
+                    sets.append(own)
+    return rows.take(pa.array(kept, pa.int64())).select(["id", "text", "label"])
+
+
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many texts of each class each term occurs."""
     for batch in batches:
@@ -206,7 +224,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     """The model of labels 0 and 1 over ``docs`` joined to ``labels`` by id.
 
     At most ``per_class`` labelled rows of each class, those of the smallest id hashes,
-    become examples; of near copies only one. Without labelled rows, every score is 0.5.
+    become examples; of equal texts and near copies only one. Without labelled rows, every score is 0.5.
     """
     known = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
     totals = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
@@ -216,8 +234,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
         chosen = part if chosen is None else chosen.unionByName(part)
     chosen = saved(chosen, "examples")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "id")
+    texts = texts.groupBy(F.coalesce("text", F.lit("")).alias("text"), "label").agg(F.min("id").alias("id"))
     marked = texts.select("id", "text", "label").mapInArrow(_marks, "id long, text string, label int, mark long")
-    examples = saved(marked.groupBy("mark", "label").agg(F.min("id").alias("id"), F.min_by("text", "id").alias("text")), "examples")
+    marked = marked.withColumn("mark", F.coalesce("mark", F.xxhash64("text")))
+    examples = saved(marked.groupBy("mark", "label").applyInArrow(_without_copies, "id long, text string, label int"), "examples")
     sizes = {r["label"]: r["count"] for r in examples.groupBy("label").count().collect()}
     counts = np.array([sizes.get(0, 0), sizes.get(1, 0)])
     total = int(counts.sum())

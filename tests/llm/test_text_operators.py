@@ -82,6 +82,15 @@ def test_rare_toxic_words_count_when_classes_are_of_one_size(spark):
     assert {r.doc_id: {i for i in r.e if i < 20 and i % 2 == 0} for r in scores} == {900: set(range(0, 20, 2)), 901: set()}
 
 
+def test_only_copies_of_an_example_are_merged(spark):
+    shared, word = " ".join(prose(1, 30).split()), "gromblish"  # a made-up insult
+    texts = [word, f"{word} you", f"you {word}", word, *(f"{shared} {prose(i, 60)} {word}" for i in range(2, 12)), *([f"{prose(50, 60)} {word} {i}" for i in range(4)])]
+    rows = [*enumerate(texts), *((i, prose(i, 40)) for i in range(100, 140))]
+    labels = spark.createDataFrame([(i, int(i < 100)) for i, _ in rows], "doc_id long, toxic int")
+    model = toxicity.fit_toxicity(docs(spark, rows), labels)
+    assert [i for i in model.ids.tolist() if i < 100] == [0, 1, 2, *range(4, 15)]
+
+
 def test_block_max_search_equals_all_products():
     rng = np.random.default_rng(1)
     dense = rng.random((300, 20)) * (rng.random((300, 20)) < 0.2)
