@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from streamtally.llm import chat, decontaminate, neardup, neighbours, packing, pagetext, quality, shards, toxicity, urlrules
 
 DOCS = "doc_id long, text string, a string, label int"
@@ -113,6 +114,14 @@ def test_contamination_equals_brute_force(spark):
     assert sorted(got) == [(0, 0, 0, []), (1, 0, 0, []), (2, 50, 0, []), (3, 3, 3, ["short"]), (3, 44, 15, ["a", "b"]), (4, 9, 0, []), (5, 7, 3, ["short"]), (6, 2, 1, ["one"])]
 
 
+def test_contaminated_documents_without_an_id_are_dropped(spark, tmp_path):
+    item = prose(1, 30)
+    spark.createDataFrame([("a", item)], "item_id string, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = [(None, "x " + item), (None, prose(2, 30)), (1, item), (2, prose(3, 30)), (3, None)]
+    left = corpus_pipeline.drop_contaminated(spark, docs(spark, rows), str(tmp_path)).collect()
+    assert {(r.doc_id, r.text) for r in left} == {rows[1], rows[3], rows[4]}
+
+
 def test_shards_are_as_even_as_can_be(spark):
     rng = random.Random(5)
     rows = [(i, None if i == 7 else "same" if i % 3 == 0 else "x" * rng.randrange(400) + str(i % 90)) for i in range(400)]
