@@ -38,9 +38,10 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     ``messages`` has ``conv_id``, ``message_id`` (unique in its conversation), ``parent_id``, ``role``,
     ``text`` and ``score``. A message without a parent, or whose parent is absent, is a root. Branches
     rank by their mean score, null counting as 0; ties go to the smaller last message id. ``branch``
-    and ``place`` count from 1. Messages on a circle of replies have no root and are left out.
+    and ``place`` count from 1. Messages on a circle of replies have no root and are left out,
+    as are messages without a ``conv_id``, which belong to no conversation.
     """
-    nodes = saved(messages.select("conv_id", "message_id", "parent_id", "role", "text", F.coalesce("score", F.lit(0.0)).cast("double").alias("score")), "messages")
+    nodes = saved(messages.where("conv_id is not null").select("conv_id", "message_id", "parent_id", "role", "text", F.coalesce("score", F.lit(0.0)).cast("double").alias("score")), "messages")
     ids = nodes.select("conv_id", F.col("message_id").alias("parent_id"), F.lit(True).alias("known"))
     parent = F.when(F.col("known"), F.col("parent_id"))
     reach = saved(nodes.join(ids, ["conv_id", "parent_id"], "left")

@@ -176,6 +176,12 @@ def test_chat_round_trip_and_best_branch(spark):
     assert [(r.branch, r.text) for r in best] == [(1, "1"), (1, "3"), (1, "4"), (1, "5"), (2, "1"), (2, "2")]
 
 
+def test_messages_without_a_conversation_are_left_out(spark):
+    # Made-up turns.
+    turns = spark.createDataFrame([(1, 0, "user", "hi"), (None, 0, "user", "lost")], "conv_id long, turn long, role string, text string")
+    assert [r.conv_id for r in chat.conversation_digests(turns).collect()] == [1]
+
+
 def test_longest_url_rule_decides(spark):
     rules = urlrules.prefix_rules(spark.createDataFrame([("org", "/", "allow"), ("b.org", "/en/1", "block")], "host string, path string, verdict string")).unionByName(
         urlrules.pattern_rules(spark.createDataFrame([(r"\bads\b", "ads", "block")], "pattern string, word string, verdict string")))
