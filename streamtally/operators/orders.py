@@ -135,6 +135,20 @@ def sales_totals(orders: DataFrame, customers: DataFrame, by: Sequence[str] = ("
     return revenue_by(orders, customers, by).select(*by, F.col("revenue").alias("total_sum_amount"))
 
 
+def latest_orders(typed: DataFrame) -> DataFrame:
+    """The latest record of each order id by broker timestamp, partition and offset, which ``typed`` carries."""
+    values = [c for c in TYPED_FIELDS if c != "order_id"]
+    latest = F.max_by(F.struct(*values), F.struct("timestamp", "partition", "offset")).alias("_r")
+    return (typed.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(latest)
+            .select(*[F.col("order_id") if c == "order_id" else F.col(f"_r.{c}").alias(c) for c in TYPED_FIELDS]))
+
+
+def sequenced_orders(typed: DataFrame) -> DataFrame:
+    """Orders of a known shape for per-customer histories: with a customer ``key``, a creation time and an order id."""
+    return (typed.withColumn("key", customer_key())
+            .where(F.col("key").isNotNull() & F.col("created_at").isNotNull() & F.col("order_id").isNotNull()))
+
+
 def first_copies(records: DataFrame) -> DataFrame:
     """One record per distinct value: the earliest by broker timestamp, partition,
     offset, with the number of copies. Copies share bytes, so the kept record's

@@ -181,9 +181,7 @@ def order_message_dedup(spark: SparkSession, base: str) -> DataFrame:
 def _keyed_orders(spark: SparkSession, base: str) -> DataFrame:
     """Typed orders of known shape for per-customer sequences: a customer key,
     a creation time and an order id are all present."""
-    typed = _typed(spark, base, keep=("partition", "offset"))
-    return (typed.withColumn("key", ops.customer_key())
-            .where(F.col("key").isNotNull() & F.col("created_at").isNotNull() & F.col("order_id").isNotNull()))
+    return ops.sequenced_orders(_typed(spark, base, keep=("partition", "offset")))
 
 
 def customer_order_gaps(spark: SparkSession, base: str) -> DataFrame:

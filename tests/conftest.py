@@ -16,7 +16,8 @@ from pyspark.sql import SparkSession
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
 TABLES = ("order_messages", "order_export_rows", "customer_dim", "product_catalog", "totals_changelog",
-          "access_log_lines", "app_log_lines", "link_posts", "link_votes", "store_replies")
+          "access_log_lines", "app_log_lines", "link_posts", "link_votes", "store_replies",
+          "archived_orders", "archived_totals")
 
 
 def data_dir(scale: str = "sf0.01") -> str:

@@ -4,7 +4,7 @@ on the sf0.01 tables."""
 import pytest
 
 from conftest import assert_matches_sql
-from streamtally.plans import catalog, changelog, customers, links, logs, logs_sql, tables_sql
+from streamtally.plans import audits, audits_sql, buyers, catalog, changelog, customers, links, logs, logs_sql, tables_sql
 
 CASES = [
     (logs, logs_sql, "access_log_dedup"), (logs, logs_sql, "late_access_lines"), (logs, logs_sql, "traffic_profile"),
@@ -14,6 +14,8 @@ CASES = [
     (changelog, tables_sql, "current_totals_from_changelog"), (changelog, tables_sql, "changelog_replay_dedup"),
     (changelog, tables_sql, "changelog_regressions"), (customers, tables_sql, "customer_duplicate_ids"),
     (catalog, tables_sql, "product_price_by_category"), (catalog, tables_sql, "product_catalog_load"),
+    (audits, audits_sql, "order_feed_quality"), (audits, audits_sql, "revenue_restatement"), (audits, audits_sql, "revenue_changelog_replay_check"),
+    (buyers, audits_sql, "products_bought_together"),
 ]
 
 
