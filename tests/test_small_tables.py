@@ -2,6 +2,7 @@
 
 import datetime as dt
 import hashlib
+import time
 
 import pytest
 
@@ -125,16 +126,32 @@ def test_repeated_messages_pass_once(spark, shop):
 
 def test_given_writers_receive_every_batch(spark, shop):
     customers = spark.createDataFrame([(1, "web", "CA")], "customer_id long, source string, state string")
-    seen = {"archive": 0, "totals": []}
+    seen = {"archive": [], "totals": []}
 
     def archive(batch, batch_id):
-        seen["archive"] += batch.count()
+        assert batch.columns == ["order_id", "created_at", "product_id", "quantity", "subtotal", "discount", "total", "tax", "customer_id"]
+        seen["archive"] += [(r.order_id, r.total) for r in batch.orderBy("order_id").collect()]
 
     def totals(batch, batch_id):
-        seen["totals"] += [tuple(r) for r in batch.collect()]
+        assert batch.columns == ["source", "state", "total_sum_amount", "processed_at", "batch_id"]
+        seen["totals"] += [tuple(r)[:3] for r in batch.where(f"processed_at is not null and batch_id = {batch_id}").collect()]
     once = {"availableNow": True}
     order_streams.order_consumer(spark, table_stream(spark, shop, "order_messages"), customers, new_run(spark, "given"), once, once, write_archive=archive, write_totals=totals)
-    assert seen == {"archive": 5, "totals": [("web", "CA", 13.0)]}
+    assert seen == {"archive": [("a", 2.0), ("b", 5.0)], "totals": [("web", "CA", 13.0)]}
+
+
+def test_the_archive_runs_on_a_one_minute_trigger(spark, shop):
+    run = new_run(spark, "minute")
+    typed = order_streams.typed_stream(table_stream(spark, shop, "order_messages"))
+    query = order_streams.start_archive(typed, run)
+    for _ in range(600):  # the first batch starts at once, the next on the minute
+        if query.status["message"] == "Waiting for next trigger" or not query.isActive:
+            break
+        time.sleep(0.1)
+    query.stop()
+    assert query.exception() is None and query.lastProgress.numInputRows == 5
+    assert sorted((r.order_id, r.total) for r in order_streams.read_archive(spark, run, typed.schema).collect()) == [("a", 2.0), ("b", 5.0)]
+    assert spark.read.parquet(run.table("quarantine")).count() == 1
 
 
 def test_a_failed_output_stops_the_consumer(spark, shop):
