@@ -51,12 +51,15 @@ class TokenIds(dict):
 
     No token spans the start of a single space between other characters, so texts are
     encoded word by word, and words that were seen before are looked up. Texts with
-    a space next to other white space are encoded whole. Texts with one of the tokens
-    that the vocabulary adds to the merged ones, such as ``<|endoftext|>``, are left to the
-    tokenizers library, which gives each of these a single id.
+    a space next to other white space are encoded whole. Two kinds of text are left to the
+    tokenizers library: those with one of the tokens that the vocabulary adds to the merged ones,
+    such as ``<|endoftext|>``, which get a single id each, and those with a very long run of white
+    space, which the faster encoder can't split.
     """
 
     _SPACES = re.compile(r"\s | \s")
+    _LONG = 20_000
+    _LONG_SPACE = re.compile(rf"\s{{{_LONG}}}")
 
     def __init__(self, tokenizer_dir: str):
         import tiktoken
@@ -79,15 +82,15 @@ class TokenIds(dict):
         ids = self[word] = self._encoded(" " + word)
         return ids
 
-    def _with_added(self, text: str) -> bytes:
+    def _by_library(self, text: str) -> bytes:
         if self._tokenizer is None:
             from tokenizers import Tokenizer
             self._tokenizer = Tokenizer.from_file(self._file)
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def of(self, text: str) -> bytes:
-        if self._added.search(text):
-            return self._with_added(text)
+        if self._added.search(text) or len(text) >= self._LONG and self._LONG_SPACE.search(text):
+            return self._by_library(text)
         if self._SPACES.search(text):
             return self._encoded(text)
         first, *words = text.split(" ")
