@@ -22,6 +22,7 @@ WINDOW = 10
 GRAM = 4
 
 _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_UPPER_SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x7F]+"
 
 
 def words_of(text: Column) -> Column:
@@ -31,8 +32,11 @@ def words_of(text: Column) -> Column:
 
 
 def folded_words_of(text: Column) -> Column:
-    """The same number of words with every letter lower-cased, which is faster and equates no fewer words."""
-    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), _SEPARATORS), "")
+    """The same number of words with every letter upper-cased, which is faster and equates no fewer words.
+
+    Lower-casing would not do: how it writes a Greek sigma depends on what follows the word.
+    """
+    return F.array_remove(F.split(F.upper(F.coalesce(text, F.lit(""))), _UPPER_SEPARATORS), "")
 
 
 def with_runs(df: DataFrame, column: str, length: int, combine, name: str) -> DataFrame:
