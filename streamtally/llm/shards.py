@@ -55,9 +55,9 @@ class _Order:
             found.append(at)
         return found
 
-    def smallest(self, reach, shards: int) -> int:
-        """The smallest capacity with which so many shards reach the end."""
-        low, high = 0, self.ends[-1]
+    def smallest(self, reach, shards: int, least: int) -> int:
+        """The smallest capacity, from ``least`` on, with which so many shards reach the end."""
+        low, high = least, self.ends[-1]
         while low < high:
             middle = (low + high) // 2
             if self.cuts(reach, middle, shards)[-1] >= self.ends[-1]:
@@ -74,12 +74,13 @@ def minimax_cuts(groups: DataFrame, shards: int) -> list[int]:
     in the order of the keys has a smaller largest shard.
     """
     stretch = F.shiftright(F.col("key"), 64 - STRETCHES.bit_length() + 1)
-    totals = sorted((r["stretch"], r["size"], r["n"]) for r in groups.groupBy(stretch.alias("stretch"))
-                    .agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect())
+    totals = sorted((r["stretch"], r["size"], r["n"], r["largest"]) for r in groups.groupBy(stretch.alias("stretch"))
+                    .agg(F.sum("size").alias("size"), F.count("*").alias("n"), F.max("size").alias("largest")).collect())
     if not totals:
         return []
     ends, whole, before = [0], [], []
-    for name, size, n in totals:
+    largest = max(t[3] for t in totals)  # no shard can be smaller than the largest group
+    for name, size, n, _ in totals:
         before.append((name, ends[-1]))
         ends.append(ends[-1] + size)
         whole.append(n == 1)
@@ -89,30 +90,29 @@ def minimax_cuts(groups: DataFrame, shards: int) -> list[int]:
                   .select("key", (running + F.col("before")).alias("end")), "order")
     known = _Order(ends, whole)
     while True:
-        least, most = known.smallest(known.hopeful, shards), known.smallest(known.cautious, shards)
-        first, last = known.cuts(known.cautious, least, shards), known.cuts(known.hopeful, most, shards)
-        unclear = sorted({i for a, b in zip(first, last) for i in range(max(bisect_right(known.ends, a) - 1, 0), min(bisect_right(known.ends, b), len(known.whole)))
-                          if not known.whole[i]})
-        if least == most or not unclear:
+        least, most = known.smallest(known.hopeful, shards, largest), known.smallest(known.cautious, shards, largest)
+        # Each cut lies between where cautious shards of the least capacity and hopeful ones of the most end.
+        windows: list[list[int]] = []
+        for a, b in zip(known.cuts(known.cautious, least, shards), known.cuts(known.hopeful, most, shards)):
+            first, last = max(bisect_right(known.ends, a) - 1, 0), min(bisect_right(known.ends, b), len(known.whole))
+            if windows and first <= windows[-1][1]:
+                windows[-1][1] = max(last, windows[-1][1])
+            else:
+                windows.append([first, last])
+        if least == most or all(known.whole[i] for first, last in windows for i in range(first, last)):
             break
-        known = _refined(order, known, unclear)
+        known = _refined(order, known, windows)
     cuts = sorted({c for c in known.cuts(known.cautious, most, shards) if c < known.ends[-1]})
     rows = order.where(F.col("end").isin(cuts)).collect() if cuts else []
     return sorted(r["key"] for r in rows)
 
 
-def _refined(order: DataFrame, known: _Order, unclear: list[int]) -> _Order:
-    """``known`` with the stretches ``unclear`` in finer steps, at most about ``STEPS`` in all."""
-    ranges: list[list[int]] = []
-    for i in unclear:
-        if ranges and ranges[-1][1] == known.ends[i]:
-            ranges[-1][1] = known.ends[i + 1]
-        else:
-            ranges.append([known.ends[i], known.ends[i + 1]])
-    step = max(1, sum(b - a for a, b in ranges) // STEPS)
+def _refined(order: DataFrame, known: _Order, windows: list[list[int]]) -> _Order:
+    """``known`` with finer steps, about ``STEPS`` in all, where its stretches in ``windows`` hold several groups."""
+    step = max(1, sum(known.ends[i + 1] - known.ends[i] for first, last in windows for i in range(first, last) if not known.whole[i]) // STEPS)
     inside = F.lit(False)
-    for a, b in ranges:
-        inside = inside | ((F.col("end") > a) & (F.col("end") <= b))
+    for first, last in windows:
+        inside = inside | ((F.col("end") > known.ends[first]) & (F.col("end") <= known.ends[last]))
     found = {r["end"]: r["n"] for r in order.where(inside).groupBy((F.col("end") / step).cast("long").alias("step"))
              .agg(F.max("end").alias("end"), F.count("*").alias("n")).collect()}
     ends = sorted({*known.ends, *found})
