@@ -20,8 +20,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from streamtally.llm.textarrays import WHITE_SPACE, Texts, find_words, hash_words, mixed, text_slices
+from streamtally.session import saved
 from streamtally.sources.tables import read_table
 
 SHRINKAGE = 0.1
@@ -85,27 +87,37 @@ class Discriminant(NamedTuple):
         return 1 / (1 + np.exp(np.clip(logs[0] - logs[1], -700, 700)))
 
 
+@F.arrow_udf(T.ArrayType(T.DoubleType()))
+def text_statistics(column: pa.Array) -> pa.Array:
+    """The transformed statistics of each text; null counts as empty."""
+    rows = [statistics(texts) for texts in text_slices(column)]
+    flat = np.concatenate(rows).ravel() if rows else np.zeros(0)
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(column) + 1) * len(STATISTICS), pa.int32()), pa.array(flat))
+
+
+def _matrix(column: pa.Array) -> np.ndarray:
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(-1, len(STATISTICS))
+
+
 def _moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     size = len(STATISTICS) + 1
     sums = np.zeros((2, size, size))
     for batch in batches:
-        labels = np.asarray(batch.column(1).to_numpy(zero_copy_only=False), dtype=int)
-        for texts in text_slices(batch.column(0)):
-            x = statistics(texts)
-            x = np.column_stack([np.ones(len(x)), x])
-            own = labels[texts.first:texts.first + len(x)]
-            for label in (0, 1):
-                sums[label] += x[own == label].T @ x[own == label]
+        own = batch.column(1).to_numpy(zero_copy_only=False)
+        x = _matrix(batch.column(0))
+        x = np.column_stack([np.ones(len(x)), x])
+        for label in (0, 1):
+            sums[label] += x[own == label].T @ x[own == label]
     yield pa.RecordBatch.from_arrays([pa.array(np.arange(sums.size)), pa.array(sums.ravel())], names=["cell", "value"])
 
 
-def fit_quality(labelled: DataFrame, text_col: str = "text", label_col: str = "quality",
+def fit_quality(labelled: DataFrame, statistics_col: str = "statistics", label_col: str = "quality",
                 shrinkage: float = SHRINKAGE) -> Discriminant:
-    """The discriminant of the labels 0 and 1; rows with another or no label are left out.
+    """The discriminant of the labels 0 and 1, from rows with ``text_statistics``; rows with another or no label are left out.
 
-    Fails with ValueError when one of the labels is absent.
+    Where one of the labels is absent, every text scores the share of label 1, moved slightly towards one half.
     """
-    rows = labelled.where(F.col(label_col).isin(0, 1)).select(F.col(text_col), F.col(label_col).cast("int"))
+    rows = labelled.where(F.col(label_col).isin(0, 1)).select(F.col(statistics_col), F.col(label_col).cast("int"))
     cells = rows.mapInArrow(_moments, "cell long, value double").groupBy("cell").agg(F.sum("value").alias("value")).toPandas()
     size = len(STATISTICS) + 1
     sums = np.zeros(2 * size * size)
@@ -113,7 +125,7 @@ def fit_quality(labelled: DataFrame, text_col: str = "text", label_col: str = "q
     sums = sums.reshape(2, size, size)
     counts = sums[:, 0, 0]
     if not counts.all():
-        raise ValueError("labelled rows of both classes are needed")
+        return Discriminant(np.zeros((2, size - 1)), np.zeros((2, size - 1, size - 1)), np.log((counts + 1) / (counts.sum() + 2)))
     means = sums[:, 0, 1:] / counts[:, None]
     own = sums[:, 1:, 1:] / counts[:, None, None] - np.einsum("ci,cj->cij", means, means)
     pooled = np.einsum("c,cij->ij", counts / counts.sum(), own) + np.cov(means.T, bias=True, aweights=counts)
@@ -124,13 +136,12 @@ def fit_quality(labelled: DataFrame, text_col: str = "text", label_col: str = "q
     return Discriminant(means, np.linalg.inv(lower), constants)
 
 
-def quality_score(model: Discriminant, text: str | Column = "text") -> Column:
-    """Probability from 0 to 1 that a text is of class 1; null scores as an empty text."""
+def quality_score(model: Discriminant, measured: str | Column = "statistics") -> Column:
+    """Probability from 0 to 1 that a text with these ``text_statistics`` is of class 1."""
     @F.arrow_udf("double")
     def score(column: pa.Array) -> pa.Array:
-        parts = [model.probability(statistics(texts)) for texts in text_slices(column)]
-        return pa.array(np.concatenate(parts) if parts else np.zeros(0))
-    return score(text)
+        return pa.array(model.probability(_matrix(column)))
+    return score(measured)
 
 
 def held_out(id_col: str, folds: int, fold: int) -> Column:
@@ -138,15 +149,20 @@ def held_out(id_col: str, folds: int, fold: int) -> Column:
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % folds == fold
 
 
-def learn_quality(docs: DataFrame, labels: DataFrame) -> Discriminant:
-    """The discriminant of ``labels.quality`` over the documents outside the held-out fold."""
+def measured(docs: DataFrame) -> DataFrame:
+    """``(doc_id, statistics)`` of all documents, saved. Labels are joined to these short rows, so texts are never shuffled."""
+    return saved(docs.select("doc_id", text_statistics("text").alias("statistics")), "statistics")
+
+
+def learn_quality(texts: DataFrame, labels: DataFrame) -> Discriminant:
+    """The discriminant of ``labels.quality`` over the ``measured`` texts outside the held-out fold."""
     known = labels.where(~held_out("doc_id", 3, 1)).select("doc_id", "quality")
-    return fit_quality(docs.select("doc_id", "text").join(known, "doc_id"))
+    return fit_quality(texts.join(known, "doc_id"))
 
 
 def document_quality(spark, base: str) -> DataFrame:
     """Every document's quality score, and whether its label was held out from learning."""
-    docs = read_table(spark, base, "documents")
-    model = learn_quality(docs, read_table(spark, base, "labels"))
-    scored = docs.select("doc_id", held_out("doc_id", 3, 1).alias("held_out"), quality_score(model).alias("score"))
+    texts = measured(read_table(spark, base, "documents"))
+    model = learn_quality(texts, read_table(spark, base, "labels"))
+    scored = texts.select("doc_id", held_out("doc_id", 3, 1).alias("held_out"), quality_score(model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

@@ -3,9 +3,11 @@
 import hashlib
 import os
 import random
+import re
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -56,12 +58,14 @@ def test_leftover_families_are_joined_in_blocks(spark):
 
 def test_quality_tells_held_out_prose_from_junk(spark):
     rows = [(i, prose(i, 50) if i % 2 else prose(i, 25).replace(" ", "### ")) for i in range(120)]
-    model = quality.fit_quality(docs(spark, rows[:80]).withColumn("quality", (F.col("doc_id") % 2).cast("int")))
-    scored = docs(spark, [*rows[80:], (None, None), (500, ""), (501, "x" * 3_000_000)]).select("doc_id", quality.quality_score(model).alias("s")).collect()
+    known = docs(spark, rows[:80]).select("doc_id", quality.text_statistics("text").alias("statistics"))
+    model = quality.fit_quality(known.withColumn("quality", (F.col("doc_id") % 2).cast("int")))
+    scored = docs(spark, [*rows[80:], (None, None), (500, ""), (501, "x" * 3_000_000)]).select("doc_id", quality.quality_score(model, quality.text_statistics("text")).alias("s")).collect()
     assert all(0 <= r.s <= 1 for r in scored)
     assert all((r.s >= 0.5) == bool(r.doc_id % 2) for r in scored if r.doc_id is not None and r.doc_id < 500)
-    with pytest.raises(ValueError):
-        quality.fit_quality(docs(spark, rows[:4]).withColumn("quality", F.lit(1)))
+    for learned, score in ((known.limit(4), 5 / 6), (known.limit(0), 1 / 2)):  # one class alone, and no labels at all
+        model = quality.fit_quality(learned.withColumn("quality", F.lit(1)))
+        assert [r.s for r in known.limit(2).select(quality.quality_score(model).alias("s")).collect()] == [pytest.approx(score)] * 2
 
 
 def test_toxicity_of_held_out_texts(spark):
@@ -114,6 +118,35 @@ def test_contamination_equals_brute_force(spark):
     assert sorted(got) == [(0, 0, 0, []), (1, 0, 0, []), (2, 50, 0, []), (3, 3, 3, ["short"]), (3, 44, 15, ["a", "b"]), (4, 9, 0, []), (5, 7, 3, ["short"]), (6, 2, 1, ["one"])]
 
 
+def test_random_contamination_equals_brute_force(spark):
+    """Words run over several alphabets and marks; a Greek sigma looks different at the end of a word."""
+    rng = random.Random(6)
+    words = ["ΟΔΟΣ", "οδοσ", "ΟΔΟς", "Σ", "ß", "ẞ", "ﬁ", "İ", "ı", "K", "é", "É", "a1", "A1", "b"]
+    text = lambda n: "".join(rng.choice(words) + rng.choice((".", " ", "·", "-", "\n")) for _ in range(n))
+    items = {i: text(rng.choice((1, 3, 9, 10, 14, 30))) for i in range(25)}
+    rows = []
+    for d in range(60):
+        item = items[rng.randrange(25)]
+        at = rng.randrange(len(item))
+        rows.append((d, text(8) + item[at:at + rng.randrange(80)].swapcase().swapcase() + " " + text(5)))
+    lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    split = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", t.translate(lower))
+    want = []
+    for d, t in rows:
+        own, hit, named = split(t), set(), set()
+        for i, sought in items.items():
+            sought = split(sought)
+            n = min(len(sought), 10)
+            windows = {tuple(sought[j:j + n]) for j in range(len(sought) - n + 1)}
+            for j in range(len(own) - n + 1):
+                if tuple(own[j:j + n]) in windows:
+                    hit.update(range(j, j + n))
+                    named.add(str(i))
+        want.append((d, len(own), len(hit), sorted(named)))
+    table = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    assert sorted(map(tuple, decontaminate.contamination(docs(spark, rows), table).collect())) == want
+
+
 def test_contaminated_documents_without_an_id_are_dropped(spark, tmp_path):
     item = prose(1, 30)
     spark.createDataFrame([("a", item)], "item_id string, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
@@ -122,6 +155,36 @@ def test_contaminated_documents_without_an_id_are_dropped(spark, tmp_path):
     assert {(r.doc_id, r.text) for r in left} == {rows[1], rows[3], rows[4]}
 
 
+@pytest.mark.parametrize("share", [0.0, 0.024, 0.026, 0.05])
+def test_cuts_with_one_frequent_text_equal_brute_force(spark, share):
+    rng = np.random.default_rng(3)
+    sizes = np.exp(rng.normal(7, 1.2, 50_000)).astype(int) + 16
+    sizes[20_000] += int(share * sizes.sum())
+    keys = np.sort(rng.integers(-2**63, 2**63 - 1, 50_000))
+    cuts = shards.minimax_cuts(spark.createDataFrame(pd.DataFrame({"key": keys, "size": sizes})), 40)
+    ends = np.concatenate(([0], np.cumsum(sizes)))
+
+    def feasible(capacity):
+        at = 0
+        for _ in range(40):
+            at = int(np.searchsorted(ends, ends[at] + capacity, side="right")) - 1
+        return at == len(sizes)
+    low, high = int(sizes.max()), int(sizes.sum())
+    while low < high:
+        middle = (low + high) // 2
+        low, high = (low, middle) if feasible(middle) else (middle + 1, high)
+    borders = np.searchsorted(keys, cuts, side="right").tolist()
+    assert len(cuts) < 40 and max(np.diff(ends[[0, *borders, len(sizes)]])) == low
+
+
+def test_long_white_space_is_packed(spark):
+    from tokenizers import Tokenizer
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    ids = packing.TokenIds(os.environ["TOKENIZER_DIR"])
+    for text in (" " * 1_000_000, "\n" * 1_000_000, "a" + " " * 30_000 + "b"):
+        assert np.frombuffer(ids.of(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_shards_are_as_even_as_can_be(spark):
     rng = random.Random(5)
     rows = [(i, None if i == 7 else "same" if i % 3 == 0 else "x" * rng.randrange(400) + str(i % 90)) for i in range(400)]
