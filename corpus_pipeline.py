@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from streamtally.llm.decontaminate import contamination
 from streamtally.llm.neardup import near_duplicates
 from streamtally.llm.packing import packed_documents
-from streamtally.llm.quality import learn_quality, quality_score
+from streamtally.llm.quality import learn_quality, measured, quality_score, text_statistics
 from streamtally.llm.toxicity import TOXIC_SCORE, learn_toxicity, toxicity
 from streamtally.session import saved
 from streamtally.sources.tables import read_table
@@ -27,8 +27,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are more likely good than poor prose."""
-    model = learn_quality(docs, read_table(spark, sf_dir, "labels"))
-    return docs.where(quality_score(model, docs["text"]) >= 0.5)
+    model = learn_quality(measured(docs), read_table(spark, sf_dir, "labels"))
+    return docs.where(quality_score(model, text_statistics(docs["text"])) >= 0.5)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
