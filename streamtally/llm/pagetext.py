@@ -4,7 +4,9 @@ Markup is read once into lines of text, without scripts, menus and other parts t
 element and class names give away. Lines that a page shares with its neighbour are
 furniture of the site: pages are ordered by host and path, each is compared with a page
 beside it on the same host, and the longest common subsequence of their lines is
-deleted. Of a page that marks its article, only lines of the article are kept.
+deleted. Of a page that marks its article, only lines of the article are kept, and of these only
+lines that all of several pages beside it share are deleted: two articles may well have a
+sentence in common.
 
 Copies of a page say nothing about the site, so a page is compared with the nearest one
 that has less than half of its text, or else with the one that has the least of it.
@@ -27,6 +29,8 @@ from streamtally.llm.urlrules import url_host, url_path
 from streamtally.sources.tables import read_table
 
 REACH = 8  # a page is compared with pages up to so many places before and after it
+VOTERS = 5  # of these, so many decide on the lines of a marked article
+PHRASE = 80  # characters; pages that share less of an article aren't copies
 BATCH_CHARS = 1 << 22
 
 _TOKEN = re.compile(
@@ -39,9 +43,11 @@ _INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em f
                     "time tt u var wbr".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _FURNITURE = frozenset("nav footer aside head button select dialog menu svg".split())
+# Whole class names, ids and roles; parts of names such as ``has-sidebar`` say nothing about an element's own text.
 _FURNITURE_NAME = re.compile(
-    r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z0-9])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|menu|nav\w*|sidebar|cookies?|consent|notices?|popup"""
-    r"""|comments?|replies|newsletter|share|social|related|breadcrumbs?)(?![a-z0-9])""", re.IGNORECASE)
+    r"""\b(?:class|id|role)\s*=\s*(?:["'][^"'>]*?(?<![^\s"'])|)(?:ads?|advert|advertisement|banner|sponsor|sponsored|promo|promotion|menu|menubar|nav|navbar|navigation|sidebar"""
+    r"""|cookies?|cookie-(?:banner|notice|consent)|consent|notices?|popup|comments?|comment-(?:list|section)|replies|newsletter|share|social|related|breadcrumbs?)(?![^\s"'>])""",
+    re.IGNORECASE)
 
 
 # Elements whose end tag may be missing: which start tags end them, unless one of the last group was opened in between.
@@ -61,6 +67,7 @@ _TEXT, _FORM, _SKIPPED = range(3)
 class Line(NamedTuple):
     text: str
     own: bool  # may belong to the main text
+    marked: bool  # stands in a marked article
 
 
 class _Open:
@@ -105,7 +112,7 @@ def page_lines(page: str) -> list[Line]:
     """
     lines: list[tuple[bool, int, str]] = []
     block: list[str] = []
-    at, opened = 0, _Open()
+    at, opened, told = 0, _Open(), False
 
     def end_block() -> None:
         line = " ".join(html.unescape("".join(block)).split())
@@ -132,8 +139,8 @@ def page_lines(page: str) -> list[Line]:
         if tag in _VOID or token["rest"].endswith("/"):
             continue
         kind = opened.kinds[-1]
-        if tag == "main" or tag == "article" and kind == _FORM:
-            kind = _TEXT
+        if tag == "main" or tag == "article" and not told:  # the first article counts wherever it stands
+            kind, told = _TEXT, True
         elif tag not in ("html", "body", "article") and (
                 tag in _FURNITURE or tag == "header" and not opened.inside or token["rest"] and _FURNITURE_NAME.search(token["rest"])):
             kind = _SKIPPED
@@ -146,7 +153,7 @@ def page_lines(page: str) -> list[Line]:
     marked = any(inside for inside, _, _ in lines)
     sizes = [sum(len(line) for inside, kind, line in lines if kind == k and (inside or not marked)) for k in (_TEXT, _FORM)]
     most = _FORM if sizes[_FORM] > sizes[_TEXT] else _TEXT
-    return [Line(line, kind <= most and (inside or not marked)) for inside, kind, line in lines]
+    return [Line(line, kind <= most and (inside or not marked), inside) for inside, kind, line in lines]
 
 
 def shared_places(lines: list[str], other: list[str]) -> set[int]:
@@ -195,6 +202,8 @@ def main_lines(page: Page, others: Iterable[Page]) -> list[str]:
     """
     best = own = [line.text for line in page.lines if line.own]
     size, most = sum(map(len, own)), 0
+    if any(line.own and line.marked for line in page.lines):
+        return _article_lines(page, size, others)
     for other in others:
         shared = shared_places(page.texts, other.texts)
         left = [line.text for i, line in enumerate(page.lines) if line.own and i not in shared]
@@ -206,6 +215,23 @@ def main_lines(page: Page, others: Iterable[Page]) -> list[str]:
     return best
 
 
+def _article_lines(page: Page, size: int, others: Iterable[Page]) -> list[str]:
+    """The lines of a marked article that not all of the first fitting pages share, two at least.
+
+    A page that shares most of the article is a copy of it, unless all they share is a short phrase.
+    """
+    voters, votes = 0, Counter()
+    for other in others:
+        shared = shared_places(page.texts, other.texts)
+        common = sum(len(line.text) for i, line in enumerate(page.lines) if line.own and i in shared)
+        if 2 * common < size or common < min(PHRASE, size):
+            voters += 1
+            votes.update(shared)
+            if voters == VOTERS:
+                break
+    return [line.text for i, line in enumerate(page.lines) if line.own and (voters < 2 or votes[i] < voters)]
+
+
 def _pages(batches: Iterator[pa.RecordBatch]) -> Iterator[Page]:
     """Pages in the given order; successive rows of one host with equal lines are one page."""
     last = None

@@ -275,6 +275,18 @@ def test_skipped_parts_end_where_html_ends_them(spark):
     assert text("<p>story and more</p><form>search</form>") == "story and more"
 
 
+def test_only_whole_class_names_mark_other_parts(spark):
+    story = "<article><section class='social-history'>one</section><p class=share-price>two<p class='x share'>ad</article>"
+    pages = [f"<div class='{name}'>{story}</div>" for name in ("content has-sidebar", "site no-comments", "sidebar", "menu wide")]
+    assert page_texts(spark, [(f"http://{i}.t/", page) for i, page in enumerate(pages)]) == ["one\ntwo"] * 4
+
+
+def test_articles_keep_sentences_that_others_share(spark):
+    pages = [(f"http://s.t/{i}", f"<main><p>Follow us</p><p>story {i} of many</p><p>{'The end' if i % 3 == 0 else f'close {i}'}</p></main>") for i in range(30)]
+    want = [f"story {i} of many\n" + ("The end" if i % 3 == 0 else f"close {i}") for i in range(30)]
+    assert page_texts(spark, pages) == want
+
+
 def page_texts(spark, pages):
     rows = [(i, url, page) for i, (url, page) in enumerate(pages)]
     got = pagetext.main_text(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)).collect()
