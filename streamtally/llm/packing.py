@@ -19,7 +19,9 @@ import json
 import os
 import random
 import re
+import sys
 import zlib
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 
@@ -57,7 +59,9 @@ class TokenIds(dict):
     space, which the faster encoder can't split.
     """
 
-    _SPACES = re.compile(r"\s | \s")
+    class Whole(Exception):
+        """Raised for words that can't be encoded on their own."""
+
     _LONG = 20_000
     _LONG_SPACE = re.compile(rf"\s{{{_LONG}}}")
 
@@ -74,9 +78,14 @@ class TokenIds(dict):
         super().__init__()
 
     def _encoded(self, text: str) -> bytes:
-        return np.array(self._encoding.encode_ordinary(text), "<u4").tobytes()
+        ids = array("I", self._encoding.encode_ordinary(text))
+        if sys.byteorder == "big":
+            ids.byteswap()
+        return ids.tobytes()
 
     def __missing__(self, word: str) -> bytes:
+        if not word or word[0].isspace() or word[-1].isspace():  # these are never kept, so each of them ends here
+            raise self.Whole
         if len(self) >= _WORDS_KEPT:
             self.clear()
         ids = self[word] = self._encoded(" " + word)
@@ -91,10 +100,13 @@ class TokenIds(dict):
     def of(self, text: str) -> bytes:
         if self._added.search(text) or len(text) >= self._LONG and self._LONG_SPACE.search(text):
             return self._by_library(text)
-        if self._SPACES.search(text):
-            return self._encoded(text)
         first, *words = text.split(" ")
-        return self._encoded(first) + b"".join(map(self.__getitem__, words))
+        if not words or first[-1:].isspace():
+            return self._encoded(text)
+        try:
+            return self._encoded(first) + b"".join(map(self.__getitem__, words))
+        except self.Whole:
+            return self._encoded(text)
 
 
 def token_pieces(docs: DataFrame, tokenizer_dir: str, id_col: str = "doc_id", text_col: str = "text",
