@@ -38,6 +38,12 @@ def payload_text(value: Column) -> Column:
     return value.cast("string")
 
 
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_NESTED = r"[\[{](?:[^\"\[\]{}]++|%s%s)*+[\]}]"
+_OBJECT = _NESTED % (_STRING, "")
+for _ in range(4):  # objects and arrays up to five levels deep
+    _OBJECT = _NESTED % (_STRING, "|" + _OBJECT)
+
 # From the last match on, whole strings and other text up to the colon before a wanted value.
 _UP_TO_VALUE = r'\G((?:[^":]++|"[^"\\]*+(?:\\.[^"\\]*+)*+"|:(?!\s*+%s))*+:\s*+)'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+(?=[\s,}])"
@@ -59,6 +65,14 @@ def parse_order(text: Column) -> Column:
                                              "columnNameOfCorruptRecord": CORRUPT_FIELD})
 
 
+def as_written(text: Column, field: str) -> Column:
+    """The parsed ``field`` of the JSON object ``text``, where an object or array is its text as written, not as
+    the parser writes it (``1.50`` as ``1.5``, say). Values more than five levels deep stay as parsed."""
+    value = F.regexp_extract(text, rf'\A\s*\{{(?:[^"\[\]{{}}]++|{_STRING}|{_OBJECT})*?"{field}"\s*:\s*({_OBJECT})', 1)
+    nested = F.col(field).startswith("{") | F.col(field).startswith("[")
+    return F.when(nested, F.coalesce(F.nullif(value, F.lit("")), F.col(field))).otherwise(F.col(field))
+
+
 def parse_order_columns(text: Column) -> Column:
     """``parse_order`` as a generator of one row with the wire fields as columns.
 

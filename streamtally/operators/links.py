@@ -7,6 +7,8 @@ share of all votes is one row after the map-side partial aggregate.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -106,18 +108,18 @@ def leaderboard(points: DataFrame) -> DataFrame:
                          points_label(F.col("points")).alias("points_label"))
 
 
-def explode_links(replies: DataFrame) -> DataFrame:
-    """Link rows from successful '/' replies: position as rank, missing fields as 0 or ''."""
+def explode_links(replies: DataFrame, keep: Sequence[str] = ("reply_id",)) -> DataFrame:
+    """Link rows from successful '/' replies: position as rank, missing fields as 0 or ''. ``keep`` names the reply's columns to carry along."""
     ok = replies.where((F.col("route") == "/") & F.col("status").between(200, 299))
     alone = F.json_array_length(F.concat(F.lit("["), F.col("body"), F.lit("]"))) == 1
     kinds = F.expr("transform(try_variant_get(try_parse_json(body), '$.Links', 'array<variant>'), x -> schema_of_variant(x))")
-    doc = ok.where(alone).select("reply_id", F.from_json("body", LINK_DOCUMENT)["Links"].alias("element"), kinds.alias("kind"))
-    elements = doc.select("reply_id", F.posexplode(F.arrays_zip("element", "kind")).alias("pos", "e")).select("reply_id", "pos", "e.*")
+    doc = ok.where(alone).select(*keep, F.from_json("body", LINK_DOCUMENT)["Links"].alias("element"), kinds.alias("kind"))
+    elements = doc.select(*keep, F.posexplode(F.arrays_zip("element", "kind")).alias("pos", "e")).select(*keep, "pos", "e.*")
     objects = elements.where(F.col("kind").startswith("OBJECT"))
-    parsed = objects.select("reply_id", (F.col("pos") + 1).cast("bigint").alias("rank"),
+    parsed = objects.select(*keep, (F.col("pos") + 1).cast("bigint").alias("rank"),
                             F.from_json("element", LINK_ELEMENT).alias("e"))
     points = F.coalesce(F.col("e.Points"), F.lit(0)).cast("bigint")
-    return parsed.select("reply_id", "rank",
+    return parsed.select(*keep, "rank",
                          F.coalesce(F.col("e.ID"), F.lit(0)).cast("bigint").alias("link_id"),
                          points.alias("points"),
                          F.coalesce(F.col("e.URL"), F.lit("")).alias("url"),

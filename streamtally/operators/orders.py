@@ -15,10 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamtally.functions.casts import finite_or_null, integer_part, lenient_double, lenient_int, lenient_timestamp
-from streamtally.functions.payloads import (CORRUPT_FIELD, TYPED_FIELDS, WIRE_FIELDS, is_json_object,
+from streamtally.functions.payloads import (CORRUPT_FIELD, TYPED_FIELDS, WIRE_FIELDS, as_written, is_json_object,
                                             parse_order_columns, payload_text, plain_values)
 
 RECORD_COLUMNS = ("partition", "offset", "timestamp")
+ID_FIELDS = ("order_id", "product_id", "customer_id")  # kept as text
 
 
 def type_wire_fields(cells: Column) -> list[Column]:
@@ -43,6 +44,7 @@ def decode_payload(records: DataFrame, keep: Sequence[str] = RECORD_COLUMNS,
     return (records
             .select(*keep, text.alias("_text"), plain_values(text).alias("_plain"))
             .select(*keep, "_text", is_json_object(F.col("_plain")).alias("_whole"), parse_order_columns(F.col("_plain")))
+            .withColumns({f: as_written(F.col("_text"), f) for f in ID_FIELDS})
             .withColumn("_is_object", F.col("_whole") & F.col(CORRUPT_FIELD).isNull()))
 
 
@@ -93,6 +95,15 @@ def revenue_per_key(orders: DataFrame, by: Sequence[Column] = (), key_col: str =
                                           F.count(F.lit(1)).alias("orders"))
 
 
+def one_row_per_customer(customers: DataFrame) -> DataFrame:
+    """``(key, source, state)``: the value that all rows of a customer share, null where they differ."""
+    def shared(name: str):
+        same = (F.min(name) == F.max(name)) & (F.count(name) == F.count(F.lit(1)))
+        return F.when(same, F.min(name)).alias(name)
+    return (customers.where("customer_id is not null").groupBy(F.col("customer_id").alias("key"))
+            .agg(shared("source"), shared("state")))
+
+
 def join_customers(per_key: DataFrame, customers: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Inner join of per-key aggregates to every customer row with that id."""
     dim = customers.select(F.col("customer_id").alias("key"), *columns).where(F.col("key").isNotNull())

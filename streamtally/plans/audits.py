@@ -33,15 +33,6 @@ def order_feed_quality(spark: SparkSession, base: str) -> DataFrame:
     return per_day.select("day", "records", F.inline(fields)).select("day", "field", "records", "missing", "unreadable")
 
 
-def one_row_per_customer(customers: DataFrame) -> DataFrame:
-    """``(key, source, state)``: the value that all rows of a customer share, null where they differ."""
-    def shared(name: str):
-        same = (F.min(name) == F.max(name)) & (F.count(name) == F.count(F.lit(1)))
-        return F.when(same, F.min(name)).alias(name)
-    return (customers.where("customer_id is not null").groupBy(F.col("customer_id").alias("key"))
-            .agg(shared("source"), shared("state")))
-
-
 def revenue_restatement(spark: SparkSession, base: str) -> DataFrame:
     """Revenue per source and state with every order and customer counted once, beside the reported figure.
 
@@ -53,7 +44,7 @@ def revenue_restatement(spark: SparkSession, base: str) -> DataFrame:
     reported = ops.sales_totals(typed, customers).select("source", "state", F.lit(0).cast("bigint").alias("orders"),
                                                          F.col("total_sum_amount").alias("reported"), F.lit(None).cast("double").alias("restated"))
     per_key = ops.revenue_per_key(ops.latest_orders(typed))
-    once = ops.join_customers(per_key, one_row_per_customer(customers).withColumnRenamed("key", "customer_id"), ("source", "state"))
+    once = ops.join_customers(per_key, ops.one_row_per_customer(customers).withColumnRenamed("key", "customer_id"), ("source", "state"))
     restated = once.select("source", "state", "orders", F.lit(None).cast("double").alias("reported"), F.col("revenue").alias("restated"))
     # Grouping keeps null as a value of its own, as an outer join on equal keys would not.
     return (reported.unionByName(restated).groupBy("source", "state")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,10 +51,13 @@ def order_export_load(spark: SparkSession, base: str) -> DataFrame:
     return staged.where(~_is_header(F.col("c"))).select("line_no", *type_wire_fields(F.col("c")))
 
 
-def order_replay_publish(spark: SparkSession, base: str) -> DataFrame:
+def order_replay_publish(spark: SparkSession, base: str, publish: Callable[[DataFrame], None] | None = None) -> DataFrame:
     """The messages a replay of the export publishes: one keyless JSON object per
     line (stray header included), every cell a JSON string or null, in line order.
-    ``streamtally.sources.connectors.publish_kafka`` sends them."""
+    ``publish(messages)`` sends them, as ``streamtally.sources.connectors.publish_kafka`` does with a topic."""
     lines = _export_lines(spark, base)
     value = encode_record([F.nullif(F.col(f), F.lit("")).alias(f) for f in WIRE_FIELDS])
-    return lines.select("line_no", value.alias("value")).orderBy("line_no")
+    messages = lines.select("line_no", value.alias("value")).orderBy("line_no")
+    if publish:
+        publish(messages)
+    return messages

@@ -6,9 +6,10 @@ import inspect
 import pytest
 
 from conftest import data_dir
-from streamtally.plans import audits, buyers, catalog, changelog, customers, links, logs, orders
+from streamtally.plans import audits, buyers, catalog, changelog, customers, incidents, links, logs, orders
+from streamtally.streaming import sales
 
-MODULES = (audits, buyers, orders, logs, links, changelog, catalog, customers)
+MODULES = (audits, buyers, orders, logs, links, changelog, catalog, customers, incidents, sales)
 JOBS = [(m.__name__.rsplit(".", 1)[1], name, fn) for m in MODULES
         for name, fn in inspect.getmembers(m, inspect.isfunction)
         if fn.__module__ == m.__name__ and not name.startswith("_")

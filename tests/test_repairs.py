@@ -82,3 +82,9 @@ def test_only_objects_of_whole_link_documents(spark):
     bodies = ['{"Links": ["{\\"ID\\": 1}", {"ID": 2, "URL": "u"}, null, 5]}', '{"Links": [{"ID": 3}]} junk', '{"links": [{"ID": 4}]}', None]
     replies = spark.createDataFrame([(i, "/", 200, b) for i, b in enumerate(bodies)], "reply_id long, route string, status int, body string")
     assert [(r.reply_id, r["rank"], r.link_id, r.url) for r in links.explode_links(replies).collect()] == [(0, 2, 2, "u")]
+
+
+def test_nested_ids_stay_as_written(spark):
+    given = records(spark, '{"note": {"order_id": [1.50]}, "order_id": {"x": 1.50,  "y": [1, "}"]}, "product_id": "{\\"a\\": 1.0}", "customer_id": [2.0, 3], "total": 1.50}')
+    row = orders.typed_orders(given).first()
+    assert (row.order_id, row.product_id, row.customer_id, row.total) == ('{"x": 1.50,  "y": [1, "}"]}', '{"a": 1.0}', "[2.0, 3]", 1.5)
