@@ -88,3 +88,14 @@ def test_nested_ids_stay_as_written(spark):
     given = records(spark, '{"note": {"order_id": [1.50]}, "order_id": {"x": 1.50,  "y": [1, "}"]}, "product_id": "{\\"a\\": 1.0}", "customer_id": [2.0, 3], "total": 1.50}')
     row = orders.typed_orders(given).first()
     assert (row.order_id, row.product_id, row.customer_id, row.total) == ('{"x": 1.50,  "y": [1, "}"]}', '{"a": 1.0}', "[2.0, 3]", 1.5)
+
+
+def test_numbers_that_a_parser_would_reword(spark):
+    texts = ["-0", "1.0", "9999999.0", "10000000.0", "0.5", "-7", "1" + "0" * 30, "2.50", "1e2", "0.0001"]
+    given = records(spark, *[f'{{"order_id": {x}, "product_id":{x},"total": {x}, "quantity": {x}}}' for x in texts])
+    rows = orders.typed_orders(given, keep=("offset",)).orderBy("offset").collect()
+    assert [(r.order_id, r.product_id, r.total) for r in rows] == [(x, x, float(x)) for x in texts]
+    assert [r.quantity for r in rows] == [0, 1, 9999999, 10000000, 0, -7, None, 2, None, 0]
+    amounts = spark.createDataFrame([(x,) for x in ("1e-7", "0.00001", "123456789.25", "1e400")], "x string")
+    cells = [f'{{"order_id": 1, "total": {r.x}}}' for r in amounts.collect()]
+    assert [r.total for r in orders.typed_orders(records(spark, *cells), keep=("offset",)).orderBy("offset").collect()] == [1e-7, 0.00001, 123456789.25, float("inf")]
