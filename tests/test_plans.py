@@ -35,3 +35,8 @@ def test_payload_parsed_once(spark, base):
     df = orders.revenue_by_source_state(spark, base)
     optimized = df._jdf.queryExecution().optimizedPlan().toString()
     assert optimized.count("from_json(") == 1
+
+
+def test_forecast_sums_the_topic_once(spark, base):
+    df = orders.daily_revenue_forecast(spark, base)
+    assert "from_json(" not in df._jdf.queryExecution().optimizedPlan().toString()
