@@ -40,3 +40,18 @@ def test_payload_parsed_once(spark, base):
 def test_forecast_sums_the_topic_once(spark, base):
     df = orders.daily_revenue_forecast(spark, base)
     assert "from_json(" not in df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_sessions_parse_each_payload_once(spark, base):
+    df = orders.customer_order_sessions(spark, base)
+    assert df._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
+
+
+def test_sessions_end_after_the_longest_gap_only(spark, tmp_path):
+    # orders made up for the test, around multiples of 30 minutes and before 1970
+    times = ["1969-12-31T23:29:59.5Z", "1969-12-31T23:59:59.5Z", "1970-01-01T00:29:59.500001Z", "2026-01-01T10:29:59Z", "2026-01-01T10:30:00Z", "2026-01-01T10:30:00Z",
+             "2026-01-01T11:00:00Z", "2026-01-01T11:30:00.000001Z"]
+    rows = [(0, i, f'{{"order_id": {i}, "customer_id": 7, "created_at": "{t}", "total": {i}}}'.encode()) for i, t in enumerate(times)]
+    spark.createDataFrame(rows, "partition int, offset long, value binary").write.parquet(f"{tmp_path}/order_messages.parquet")
+    got = orders.customer_order_sessions(spark, str(tmp_path)).orderBy("session_start").collect()
+    assert [(r.orders, r.revenue, (r.session_end - r.session_start).total_seconds()) for r in got] == [(2, 1.0, 3600), (1, 2.0, 1800), (4, 18.0, 3601), (1, 7.0, 1800)]
