@@ -6,7 +6,10 @@ import re
 import pytest
 
 from test_odd_tables import JOBS
+from streamtally.operators.orders import typed_orders
 from streamtally.plans import orders
+from streamtally.sources.tables import read_table
+from streamtally.streaming.orders import running_totals
 
 
 def _plan(df) -> str:
@@ -37,6 +40,12 @@ def test_payload_parsed_once(spark, base):
     assert optimized.count("from_json(") == 1
 
 
+def test_payload_checked_once_before_a_join(spark, base):
+    orders_of_topic = typed_orders(read_table(spark, base, "order_messages"))
+    totals = running_totals(orders_of_topic, read_table(spark, base, "customer_dim"))
+    assert totals._jdf.queryExecution().optimizedPlan().toString().count("lengthOfJsonArray") == 1
+
+
 def test_forecast_sums_the_topic_once(spark, base):
     df = orders.daily_revenue_forecast(spark, base)
     assert "from_json(" not in df._jdf.queryExecution().optimizedPlan().toString()

@@ -73,3 +73,8 @@ def test_customer_key_rule(spark):
                                "c string")
     got = [r.k for r in df.select(customer_key("c").alias("k")).collect()]
     assert got == [7, 7, None, 12, 5, -3, None, None, None, 161]
+
+
+def test_text_that_only_starts_like_a_number_spoils_the_object(spark):
+    rows = _typed(spark, ['{"order_id": %s, "total": 5, "tax": NaN}' % v for v in ("012", "1.", "-", "1e5.3", "7x", "-0", "1.50")])
+    assert [(r["order_id"], r["total"]) for r in rows] == [(None, None)] * 5 + [("-0", 5.0), ("1.50", 5.0)]
